@@ -59,8 +59,9 @@ def behavior_counts_10m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KPI_TOTALS_FROM_LOG_SQL = f"""
-SELECT count_if({KIND} = 'interaction') AS interaction, count_if({KIND} = 'purchase') AS purchase,
-       count_if({KIND} = 'view') AS view
+SELECT count(*) FILTER (WHERE {KIND} = 'interaction') AS interaction,
+       count(*) FILTER (WHERE {KIND} = 'purchase') AS purchase,
+       count(*) FILTER (WHERE {KIND} = 'view') AS view
 FROM behavior_log"""
 
 

@@ -58,6 +58,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "orc") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def write_counted(df: DataFrame, path: str, fmt: str = "orc") -> int:
+    """Replace the table at ``path`` and return the number of rows written, counted as
+    the rows flow into the writer (no second pass)."""
+    observed = Observation("written")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+    return int(observed.get["rows"])
+
+
 def refresh_table(df: DataFrame, table: str) -> dict:
     """Empty catalog table ``table`` (keeping its definition) and load every row of ``df``.
 

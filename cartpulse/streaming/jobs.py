@@ -85,6 +85,7 @@ BEHAVIOR_CHANGELOG_SCHEMA = "window_start timestamp, window_end timestamp, behav
 class RealtimeJob:
     """The two running queries of the service and where they write."""
 
+    spark: SparkSession
     hot: StreamingQuery
     behavior: StreamingQuery
     hot_path: str
@@ -92,11 +93,10 @@ class RealtimeJob:
 
     def await_any(self, timeout: float | None = None) -> None:
         """Block until either query stops (the service stops with it)."""
-        spark = self.hot.sparkSession
         if timeout is None:
-            spark.streams.awaitAnyTermination()
+            self.spark.streams.awaitAnyTermination()
         else:
-            spark.streams.awaitAnyTermination(timeout)
+            self.spark.streams.awaitAnyTermination(timeout)
 
     def stop(self) -> None:
         for q in (self.hot, self.behavior):
@@ -134,4 +134,4 @@ def start_realtime_job(
         trigger=trigger,
         available_now=available_now,
     )
-    return RealtimeJob(hot, beh, hot_path, beh_path)
+    return RealtimeJob(messages.sparkSession, hot, beh, hot_path, beh_path)
