@@ -15,12 +15,16 @@ def compact(changelog: DataFrame, keys: Sequence[str], order_col: str = "id") ->
     """One row per key: the row with the greatest ``order_col`` (the last written).
 
     Not the largest value, since a later total can be lower.  ``max_by`` is combined
-    map-side, so a key with many rows never lands whole in one task.  NULL keys form
-    their own groups.
+    map-side, so a key with many rows never lands whole in one task.  One ``max_by``
+    per column (rather than one over a struct) keeps fixed-width columns in a hash
+    aggregate; ``order_col`` must be unique for the columns to come from one row.
+    NULL keys form their own groups.
     """
-    rest = [c for c in changelog.columns if c not in keys]
-    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*rest), order_col).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*changelog.columns)
+    rest = [c for c in changelog.columns if c not in keys and c != order_col]
+    latest = changelog.groupBy(*keys).agg(
+        F.max(order_col).alias(order_col), *[F.max_by(c, order_col).alias(c) for c in rest]
+    )
+    return latest.select(*changelog.columns)
 
 
 def batch_of(time_col: str, trigger_seconds: int = 10):
