@@ -57,7 +57,13 @@ def csv_fields(line: Column | str) -> Column:
             F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(x),
     )
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(unquoted)
+    # Lines without a double quote split at every comma, which is much cheaper.
+    plain = F.split(line, ",", -1)
+    return (
+        F.when(line == "", F.array().cast("array<string>"))
+        .when(F.instr(line, '"') == 0, plain)
+        .otherwise(unquoted)
+    )
 
 
 def csv_field_count(line: Column | str) -> Column:
