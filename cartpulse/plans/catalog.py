@@ -46,7 +46,7 @@ class AnalyticsCatalog:
             "ods_social_behavior": (
                 self.warehouse_db,
                 _columns(EVENT_SCHEMA),
-                "csv OPTIONS (header 'true', quote '', nullValue '\\\\N')",
+                "csv OPTIONS (header 'true', quote '', nullValue '\\\\N', mode 'PERMISSIVE')",
                 None,
             ),
             "dwd_user_behavior": (

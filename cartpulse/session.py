@@ -12,8 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime coalescing, skew
-# splitting and broadcast decisions from measured sizes) and UTC session time.
+# splitting and broadcast decisions from measured sizes), UTC session time, and
+# RocksDB streaming state (kept off the JVM heap, checkpointed as changelogs) so large
+# window state does not pressure executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

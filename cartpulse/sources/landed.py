@@ -36,6 +36,19 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+RAW_TABLE_OPTIONS = {"header": "true", "quote": "", "nullValue": "\\N", "mode": "PERMISSIVE"}
+
+
+def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed files as the raw layer: ``raw_layer`` over ``read_landed_files``.
+
+    Spark's CSV reader (``RAW_TABLE_OPTIONS``, used by the catalog's raw table) gives
+    the same rows except that it reads every empty field as NULL; this reader keeps
+    empty strings, as the raw layer defines them.
+    """
+    return raw_layer(read_landed_files(spark, path))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every line but each file's header (line 1)."""
     return lines.filter(F.col("line_no") > 1)

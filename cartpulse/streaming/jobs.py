@@ -26,9 +26,14 @@ from cartpulse.sources.topic import decode_events
 TRIGGER = "10 seconds"
 
 
-def decoded_stream(messages: DataFrame, time_col: str = "broker_ts") -> DataFrame:
-    """Decode a topic stream into records, keeping the event time as ``event_time``."""
-    stamped = messages.withColumn("event_time", F.col(time_col).cast("timestamp"))
+def decoded_stream(messages: DataFrame, time_col: str | None = "broker_ts") -> DataFrame:
+    """Decode a topic stream into records, keeping the event time as ``event_time``.
+
+    ``time_col=None`` stamps each record with the time its micro-batch runs
+    (processing time), so a backlog lands in the window in which it is processed.
+    """
+    clock = F.current_timestamp() if time_col is None else F.col(time_col).cast("timestamp")
+    stamped = messages.withColumn("event_time", clock)
     return decode_events(stamped, keep=("event_time",))
 
 

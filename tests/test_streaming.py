@@ -121,3 +121,41 @@ def test_without_watermark_late_window_updates(spark, scratch):
         F.col("window_start") == F.lit("2024-01-04 23:55:00").cast("timestamp")
     )
     assert [(r.item_id, r.total_hot_score) for r in w1.collect()] == [("I1", 10)]
+
+
+def test_processing_time_windows_hold_every_record(spark, scratch):
+    from cartpulse.streaming.jobs import BEHAVIOR_CHANGELOG_SCHEMA, behavior_stats_stream
+
+    topic = f"{scratch}/topic"
+    _write_batches(spark, topic, [0, 1, 2, 3, 4, 5])
+    messages = topic_stream(spark, path=f"{topic}/*", file_name="*.parquet")
+    agg = behavior_stats_stream(decoded_stream(messages, time_col=None))
+    q = start_changelog(agg, f"{scratch}/pt", f"{scratch}/pt_ckpt", available_now=True)
+    q.awaitTermination()
+    log = read_changelog(spark, f"{scratch}/pt", BEHAVIOR_CHANGELOG_SCHEMA)
+    current = compact(log, ["window_start", "behavior_type"], "batch_id")
+    assert current.agg(F.sum("total_count")).first()[0] == 10
+    assert current.filter(F.col("window_start") < F.lit("2026-01-01").cast("timestamp")).count() == 0
+
+
+def test_realtime_service_equals_batch(spark, sf001):
+    from cartpulse.plans import metrics, streams
+
+    got = streams.realtime_metrics_job(spark, sf001)
+    hot = metrics.topic_hot_items(spark, sf001)
+    beh = metrics.topic_behavior_counts(spark, sf001)
+    want = sorted(
+        [("hot_score", r.window_start, r.item_id, r.total_hot_score) for r in hot.collect()]
+        + [("behavior_count", r.window_start, r.behavior_type, r.total_count) for r in beh.collect()],
+        key=str,
+    )
+    assert sorted(((r.metric, r.window_start, r.key, r.total) for r in got.collect()), key=str) == want
+
+
+def test_watermarked_stream_keeps_on_time_totals(spark, sf001):
+    from cartpulse.plans import metrics, streams
+
+    # The whole topic arrives in one micro-batch, so no record is late for the watermark.
+    got = streams.stream_hot_products_watermarked(spark, sf001)
+    want = metrics.topic_hot_items(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
