@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.operators import dimension
 from cartpulse.plans.sqlparts import csv_list, strip
 from cartpulse.session import read_table, run_folder
-from cartpulse.sinks.writers import write_counted, write_table
+from cartpulse.schema import MIN_DIMENSION_FIELDS
+from cartpulse.sinks.writers import write_counted
 from cartpulse.sources.landed import parsed_lines
 
 log = logging.getLogger(__name__)
@@ -43,23 +44,40 @@ _FIRST_SQL = f"""(SELECT item_id, category, file_path, line_no FROM (
 BUILD_ITEM_DIMENSION_SQL = f"SELECT item_id, category FROM {_FIRST_SQL}"
 
 
+def load_dimension(parsed: DataFrame, path: str) -> dict:
+    """Build the dimension from parsed landed lines, replace the table at ``path`` with it,
+    and count the load in the same pass: lines read, lines rejected as short, rows written.
+
+    The counts are observed while the rows flow through the job, so the audit costs
+    no second scan; rows written equal the distinct accepted items.
+    """
+    lines_seen = Observation("dimension_lines")
+    watched = parsed.observe(
+        lines_seen,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("n_fields") < MIN_DIMENSION_FIELDS).alias("rows_rejected"),
+    )
+    written = write_counted(dimension.item_dimension(dimension.accepted_pairs(watched), FILE_ORDER), path, fmt="parquet")
+    seen = lines_seen.get
+    counts = {
+        "rows_read": int(seen["rows_read"]),
+        "rows_rejected": int(seen["rows_rejected"]),
+        "items": written,
+        "rows_written": written,
+    }
+    log.info("dimension load into %s: %s", path, counts)
+    return counts
+
+
 def build_item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension from landed files and replace the serving table with it.
 
     The table is written to a fresh folder of this run and read back, so the returned
-    rows are what was stored.  Rejected lines and conflicts are counted in the log.
+    rows are what was stored.
     """
-    parsed = _parsed(spark, data_dir)
-    dim = dimension.item_dimension(dimension.accepted_pairs(parsed), FILE_ORDER)
     path = f"{run_folder(spark, 'item_dimension')}/item_categories"
-    write_table(dim, path, fmt="parquet")
-    stored = spark.read.parquet(path)
-    audit = dimension.load_audit(parsed).first()
-    log.info(
-        "dimension load: %d lines read, %d rejected as short, %d items written",
-        audit["rows_read"], audit["rows_rejected"], audit["items"],
-    )
-    return stored
+    load_dimension(_parsed(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 ITEM_CATEGORY_CONFLICTS_SQL = f"""
@@ -91,16 +109,18 @@ SELECT count(*) AS rows_read, count(*) FILTER (WHERE n < 13) AS rows_rejected,
 FROM {_PARSED_SQL}"""
 
 
+AUDIT_SCHEMA = "rows_read bigint, rows_rejected bigint, items bigint, rows_written bigint"
+
+
 def dimension_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the dimension load: lines read, rejected, items and rows written.
+    """Counts of one dimension load: lines read, rejected, distinct items and rows written.
 
-    The dimension is written, and ``rows_written`` is counted in the stored table.
+    The dimension is built and written once; the four counts are observed during that
+    job and returned as one row.
     """
-    parsed = _parsed(spark, data_dir)
     path = f"{run_folder(spark, 'dimension_load_audit')}/item_categories"
-    dim = dimension.item_dimension(dimension.accepted_pairs(parsed), FILE_ORDER)
-    written = write_counted(dim, path, fmt="parquet")
-    return dimension.load_audit(parsed).withColumn("rows_written", F.lit(written).cast("bigint"))
+    counts = load_dimension(_parsed(spark, data_dir), path)
+    return spark.createDataFrame([tuple(counts[k] for k in ("rows_read", "rows_rejected", "items", "rows_written"))], AUDIT_SCHEMA)
 
 
 DIMENSION_KEY_COLLISIONS_SQL = f"""
