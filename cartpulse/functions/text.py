@@ -27,6 +27,7 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 _FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -77,15 +78,23 @@ def plain_fields(line: Column | str) -> Column:
 
 
 def parse_int(text: Column | str) -> Column:
-    """An optional sign and decimal digits within 32 bits, else NULL ('1.0', ' 3' give NULL)."""
+    """An optional sign and decimal digits within 32 bits, else NULL ('1.0', ' 3' give NULL).
+
+    Spark's own cast also trims white space and accepts a fractional part, so the text
+    is checked against the grammar first; the cast then only rejects overflow.
+    """
     text = _col(text)
     return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
 
 
 def parse_float(text: Column | str) -> Column:
-    """The nearest 32-bit float of a decimal number, surrounding spaces allowed, else NULL."""
+    """The nearest 32-bit float of a decimal number, surrounding spaces allowed, else NULL.
+
+    The grammar check keeps out what the cast would also accept: NaN, Infinity,
+    hexadecimal and the f/d suffixes.
+    """
     text = _col(text)
-    return F.when(text.rlike(_FLOAT_TEXT), F.trim(text).try_cast("float"))
+    return F.when(text.rlike(_FLOAT_TEXT), text.try_cast("float"))
 
 
 def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -12,10 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime coalescing, skew
-# splitting and broadcast decisions from measured sizes), UTC session time, and
-# RocksDB streaming state (kept off the JVM heap, checkpointed as changelogs) so large
-# window state does not pressure executor memory.
+# splitting and broadcast decisions from measured sizes), UTC session time, RocksDB
+# streaming state (kept off the JVM heap, checkpointed as changelogs) so large window
+# state does not pressure executor memory, and a generated-method limit the JVM will
+# still compile: decoding 32 fields in one projection otherwise yields a method too
+# large to JIT, which runs about three times slower.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -76,11 +76,12 @@ def typed_fields(fields: Column, empty_is_null: bool = True, null_token: str | N
     out = []
     for i, (name, dtype) in enumerate(EVENT_FIELDS):
         raw = F.get(fields, i)
-        if empty_is_null:
-            raw = F.when(raw != "", raw)
-        if null_token is not None:
-            raw = F.when(raw != null_token, raw)
         if isinstance(dtype, T.StringType):
+            # Numbers need no such guard: neither '' nor the NULL token parses.
+            if empty_is_null:
+                raw = F.when(raw != "", raw)
+            if null_token is not None:
+                raw = F.when(raw != null_token, raw)
             value = raw
         elif isinstance(dtype, T.IntegerType):
             value = parse_int(raw)
