@@ -36,7 +36,10 @@ WATERMARK = "1 minute"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_stream(spark, path=data_dir, file_name=TOPIC_FILE)
+    # A one-character class turns the table name into a glob that matches only itself,
+    # so the stream accepts the table stored as a single file or as a folder of files.
+    name = f"{TOPIC_FILE[:-1]}[{TOPIC_FILE[-1]}]"
+    return topic_stream(spark, path=f"{data_dir.rstrip('/')}/{name}")
 
 
 def _run(spark: SparkSession, aggregate: DataFrame, job: str) -> str:

@@ -51,6 +51,12 @@ def behavior_stats_stream(records: DataFrame, duration: str = "5 minutes", water
     return behavior_counts(records, "event_time", duration)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` so the changelog can be read even before a batch has landed."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jvm_path)
+
+
 def start_changelog(
     aggregate: DataFrame,
     out_path: str,
@@ -65,6 +71,7 @@ def start_changelog(
     ``available_now`` processes what is there and stops (backfills and tests);
     otherwise a micro-batch runs every ``trigger``.
     """
+    _make_folder(aggregate.sparkSession, out_path)
     writer = (
         aggregate.writeStream.outputMode("update")
         .foreachBatch(append_batch(out_path))
