@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpulse.plans.sqlparts import csv_list, decoded_topic, typed
-from cartpulse.session import read_table
+from cartpulse.session import read_table, run_folder
 from cartpulse.sources.landed import raw_layer, replay_lines
-from cartpulse.sources.topic import decode_events, encode_lines
+from cartpulse.sources.topic import decode_events, encode_lines, publish_lines
 
 DECODE_TOPIC_PAYLOADS_SQL = f"SELECT * EXCLUDE (broker_ts) FROM {decoded_topic()}"
 
@@ -29,9 +29,19 @@ SELECT row_number() OVER (ORDER BY file_path, line_no) - 1 AS seq, file_path, li
 FROM landed_lines WHERE line_no > 1"""
 
 
+REPLAY_TOPIC = "shop-behavior"
+
+
 def replay_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed data lines as topic messages, numbered in file order."""
-    return replay_lines(read_table(spark, data_dir, "landed_lines"))
+    """Replay landed data lines onto the event topic in file order and return them.
+
+    The messages are published to a topic folder of this run (one partition, offset =
+    position in file order); the numbered messages are checkpointed by the numbering,
+    so publishing and returning them does not parse the files twice.
+    """
+    messages = replay_lines(read_table(spark, data_dir, "landed_lines"))
+    publish_lines(messages, topic=REPLAY_TOPIC, path=f"{run_folder(spark, 'replay')}/topic")
+    return messages
 
 
 RAW_LAYER_SCAN_SQL = f"""

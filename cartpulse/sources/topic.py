@@ -121,16 +121,27 @@ def encode_lines(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*keep, F.concat_ws(",", *parts).alias("value"))
 
 
-def publish_lines(df: DataFrame, *, servers: str | None = None, topic: str | None = None, path: str | None = None) -> None:
-    """Publish ``value`` lines to the topic with leader-only acknowledgement.
-
-    Without servers, the lines are written as Parquet topic files under ``path`` with
-    the topic name, a stand-in for the broker that the file stream source reads.
+def publish_lines(
+    df: DataFrame,
+    *,
+    servers: str | None = None,
+    topic: str | None = None,
+    path: str | None = None,
+    key_col: str | None = None,
+) -> None:
+    """Publish the ``value`` column to the topic with leader-only acknowledgement.
+
+    Rows are sent in the order each task holds them; with ``key_col`` (for example
+    the source file), all messages of one key go to one topic partition, so their order
+    survives a many-partition topic.  Without servers, the messages are appended as
+    Parquet topic files under ``path`` (a stand-in for the broker that
+    ``topic_stream(path=...)`` reads), with ``seq`` as the offset when present.
     """
     value = F.col("value").cast("binary").alias("value")
     if servers:
+        cols = [value] + ([F.col(key_col).cast("string").alias("key")] if key_col else [])
         (
-            df.select(value)
+            df.select(*cols)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)
@@ -138,11 +149,12 @@ def publish_lines(df: DataFrame, *, servers: str | None = None, topic: str | Non
             .save()
         )
         return
+    offset = F.col("seq") if "seq" in df.columns else F.monotonically_increasing_id()
     (
         df.select(
             F.lit(topic).alias("topic"),
             F.lit(0).alias("kpartition"),
-            F.col("seq").alias("msg_offset") if "seq" in df.columns else F.monotonically_increasing_id().alias("msg_offset"),
+            offset.cast("bigint").alias("msg_offset"),
             F.current_timestamp().alias("broker_ts"),
             value,
         )

@@ -159,3 +159,21 @@ def test_watermarked_stream_keeps_on_time_totals(spark, sf001):
     got = streams.stream_hot_products_watermarked(spark, sf001)
     want = metrics.topic_hot_items(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_files_stream_back_in_order(spark, sf001, scratch):
+    from cartpulse.sources.landed import replay_lines
+    from cartpulse.sources.topic import decode_events, publish_lines
+    from cartpulse.session import read_table
+
+    messages = replay_lines(read_table(spark, sf001, "landed_lines"))
+    publish_lines(messages, topic="behavior", path=f"{scratch}/topic")
+    stream = topic_stream(spark, path=f"{scratch}/topic")
+    q = stream.writeStream.format("parquet").option("path", f"{scratch}/seen").option(
+        "checkpointLocation", f"{scratch}/seen_ckpt").trigger(availableNow=True).start()
+    q.awaitTermination()
+    seen = spark.read.parquet(f"{scratch}/seen")
+    assert sorted(r.msg_offset for r in seen.collect()) == list(range(messages.count()))
+    want = decode_events(messages.withColumnRenamed("seq", "msg_offset"), keep=("msg_offset",))
+    got = decode_events(seen, keep=("msg_offset",))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
