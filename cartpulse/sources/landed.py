@@ -20,9 +20,10 @@ LINE_KEY = ("file_path", "line_no")
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read landed text files as (file_path, line_no, line), numbering lines from 1.
 
-    A file may be split across tasks; lines are ordered by the split's byte offset
-    and their order inside the split, then numbered per file.  Only one file's lines
-    meet in a task.
+    A large file is read in several splits.  Each split's lines are counted, the
+    counts of earlier splits of the same file give its first line number, and a line's
+    number is that plus its position in the split.  Only the per-split counts (one row
+    per split) meet per file, so no file is gathered into one task however big it is.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -30,9 +31,18 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    per_file = Window.partitionBy("file_path").orderBy("_block", "_pos")
-    return lines.select(
-        "file_path", F.row_number().over(per_file).cast("bigint").alias("line_no"), "line"
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("file_path", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
+    )
+    numbered = lines.join(splits, ["file_path", "_block"])
+    return numbered.select(
+        "file_path",
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
 
 
