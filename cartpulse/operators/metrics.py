@@ -26,7 +26,7 @@ def stamp_arrival(events: DataFrame, col: str = "processing_time", clock: Column
     return events.withColumn(col, clock if clock is not None else F.current_timestamp())
 
 
-def _windowed(df: DataFrame, time_col: str, duration: str):
+def _windowed(time_col: str, duration: str) -> Column:
     return F.window(time_col, duration).alias("_w")
 
 
@@ -37,7 +37,7 @@ def hot_items(events: DataFrame, time_col: str, duration: str = "5 minutes", ite
     as given (NULL is a group of its own).
     """
     scored = events.select(time_col, item_col, hot_score().alias("_score"))
-    agg = scored.groupBy(_windowed(scored, time_col, duration), item_col).agg(
+    agg = scored.groupBy(_windowed(time_col, duration), item_col).agg(
         F.sum("_score").alias("total_hot_score")
     )
     return agg.select(
@@ -51,7 +51,7 @@ def hot_items(events: DataFrame, time_col: str, duration: str = "5 minutes", ite
 def behavior_counts(events: DataFrame, time_col: str, duration: str = "5 minutes") -> DataFrame:
     """Number of records per window and behavior type; absent types have no row."""
     typed = events.select(time_col, behavior_type().alias("behavior_type"))
-    agg = typed.groupBy(_windowed(typed, time_col, duration), "behavior_type").agg(
+    agg = typed.groupBy(_windowed(time_col, duration), "behavior_type").agg(
         F.count(F.lit(1)).alias("total_count")
     )
     return agg.select(

@@ -220,6 +220,11 @@ def category_heat_from_records(events: DataFrame, dim: DataFrame, k: int = 20) -
     return _heat(joined, k)
 
 
+def as_json_rows(df: DataFrame, col: str = "json") -> DataFrame:
+    """Each row as one JSON object text, the shape an HTTP endpoint returns."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias(col))
+
+
 def category_list(dim: DataFrame) -> DataFrame:
     """Distinct non-NULL categories in ascending code-point order."""
     return dim.select("category").filter(F.col("category").isNotNull()).distinct().orderBy("category")

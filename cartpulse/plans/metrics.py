@@ -5,7 +5,6 @@ aggregates, batch models of their changelogs, and all-time totals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartpulse.functions.metrics import hot_score
 from cartpulse.operators import metrics, serving
@@ -140,5 +139,3 @@ def topic_behavior_counts(spark: SparkSession, data_dir: str, duration: str = FI
     """The final state of the behavior-count stream, computed in one batch over the topic."""
     return metrics.behavior_counts(_topic_records(spark, data_dir), "broker_ts", duration)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]

@@ -142,3 +142,11 @@ def test_empty_inputs(spark):
     assert tuple(serving.dashboard_summary(hot.limit(0), dim.limit(0)).first()) == (0, 0, "暂无")
     assert serving.top_hot_products(hot.limit(0)).count() == 0
     assert serving.category_heat(hot.limit(0), dim).count() == 0
+
+
+def test_rows_as_json(spark):
+    import json
+
+    hot, beh, dim = _stored(spark)
+    rows = [json.loads(r.json) for r in serving.as_json_rows(serving.kpi_totals(beh)).collect()]
+    assert rows == [{"interaction": 5, "purchase": 3, "view": 2}]

@@ -8,7 +8,6 @@ import time
 from pyspark.sql import functions as F
 
 from cartpulse.operators.changelog import compact
-from cartpulse.schema import TOPIC_SCHEMA
 from cartpulse.sinks.writers import append_batch
 from cartpulse.sources.topic import encode_lines, topic_stream
 from cartpulse.streaming.jobs import (
