@@ -88,11 +88,16 @@ def behavior_type_filter(beh: DataFrame, kind: str) -> DataFrame:
     return beh.filter(F.col("behavior_type") == F.lit(kind))
 
 
-def recent_windows(beh: DataFrame, n: int = 20) -> DataFrame:
-    """Every row of the ``n`` newest distinct windows, changelog rows included."""
-    newest = beh.select("window_start").distinct().orderBy(F.col("window_start").desc()).limit(n)
+def recent_windows(rows: DataFrame, n: int = 20) -> DataFrame:
+    """Every row of the ``n`` newest distinct windows, changelog rows included.
+
+    Also the exact pre-filter for a top-``n`` list of compacted rows: each window keeps
+    at least one current row, so the ``n`` newest current rows lie in the ``n`` newest
+    windows, and compaction then touches only those windows' rows.
+    """
+    newest = rows.select("window_start").distinct().orderBy(F.col("window_start").desc()).limit(n)
     # At most n rows: safe to broadcast.
-    return beh.join(F.broadcast(newest), "window_start", "left_semi").select(*beh.columns)
+    return rows.join(F.broadcast(newest), "window_start", "left_semi").select(*rows.columns)
 
 
 def behavior_distribution(recent: DataFrame) -> DataFrame:

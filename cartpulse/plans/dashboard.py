@@ -45,12 +45,20 @@ def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_categories")
 
 
-def _compact_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compact(_hot(spark, data_dir).select(*serving.HOT_COLUMNS), HOT_KEY)
+def _compact_hot(spark: SparkSession, data_dir: str, newest: int | None = None) -> DataFrame:
+    """Compacted hot rows; with ``newest``, only those of the newest windows (exact for a
+    top-``newest`` list, as window_start is a compaction key)."""
+    hot = _hot(spark, data_dir).select(*serving.HOT_COLUMNS)
+    if newest is not None:
+        hot = serving.recent_windows(hot, newest)
+    return compact(hot, HOT_KEY)
 
 
-def _compact_beh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compact(_beh(spark, data_dir).select(*serving.BEHAVIOR_COLUMNS), BEHAVIOR_KEY)
+def _compact_beh(spark: SparkSession, data_dir: str, newest: int | None = None) -> DataFrame:
+    beh = _beh(spark, data_dir).select(*serving.BEHAVIOR_COLUMNS)
+    if newest is not None:
+        beh = serving.recent_windows(beh, newest)
+    return compact(beh, BEHAVIOR_KEY)
 
 
 HOT_ORDER_SQL = "window_start DESC, total_hot_score DESC NULLS LAST, item_id ASC NULLS LAST, id DESC"
@@ -95,7 +103,7 @@ def top_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hot_products_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest and hottest current rows: one per window and item."""
-    return serving.top_hot_products(_compact_hot(spark, data_dir), TOP_HOT_ROWS)
+    return serving.top_hot_products(_compact_hot(spark, data_dir, TOP_HOT_ROWS), TOP_HOT_ROWS)
 
 
 def _recent_sql(source: str) -> str:
@@ -141,7 +149,9 @@ def behavior_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_trend_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend of the 200 newest current rows."""
-    return serving.behavior_trend(serving.recent_behavior(_compact_beh(spark, data_dir), RECENT_BEHAVIOR_ROWS))
+    return serving.behavior_trend(
+        serving.recent_behavior(_compact_beh(spark, data_dir, RECENT_BEHAVIOR_ROWS), RECENT_BEHAVIOR_ROWS)
+    )
 
 
 def recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +270,16 @@ def category_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_heat_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category heat over current rows only, without changelog overcounting."""
-    return serving.category_heat(_compact_hot(spark, data_dir), _dim(spark, data_dir), HEAT_RECENT_ROWS, HEAT_CATEGORIES)
+    """Category heat over current rows only, without changelog overcounting.
+
+    Rows of items the dimension lacks never reach the result, and item and window are
+    compaction keys, so both cuts run before compaction: keep known items, then the
+    1,000 newest of their windows (each holds at least one current, categorized row).
+    """
+    dim = _dim(spark, data_dir)
+    known = _hot(spark, data_dir).select(*serving.HOT_COLUMNS).join(dim.select("item_id"), "item_id", "left_semi")
+    recent = serving.recent_windows(known.select(*serving.HOT_COLUMNS), HEAT_RECENT_ROWS)
+    return serving.category_heat(compact(recent, HOT_KEY), dim, HEAT_RECENT_ROWS, HEAT_CATEGORIES)
 
 
 DASHBOARD_SUMMARY_SQL = f"""
@@ -362,5 +380,5 @@ def hot_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_leaderboard_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard built on the compacted top 50, so no item repeats in a window."""
-    top = _top_checkpointed(_compact_hot(spark, data_dir))
+    top = _top_checkpointed(_compact_hot(spark, data_dir, TOP_HOT_ROWS))
     return serving.hot_leaderboard(top, _dim(spark, data_dir), selected=[], text=LEADERBOARD_SEARCH, n=LEADERBOARD_ROWS)
