@@ -143,3 +143,15 @@ def test_hot_items_group_exact_ids(spark, sf001):
     raw = read_table(spark, sf001, "behavior_log")
     assert got.select("item_id").distinct().count() == raw.select("item_id").distinct().count()
     assert got.agg(F.sum("total_hot_score")).first()[0] == raw.agg(F.sum(metrics.hot_score())).first()[0]
+
+
+def test_warehouse_rerun_gives_the_same_tables(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "behavior_log")
+    first = warehouse.run_warehouse_load(spark, raw, f"{scratch}/analytics")
+    tables = [_sorted_rows(first.detail()), _sorted_rows(first.user_daily()), _sorted_rows(first.category_daily())]
+    again = warehouse.run_warehouse_load(spark, raw, f"{scratch}/analytics")
+    assert [_sorted_rows(again.detail()), _sorted_rows(again.user_daily()), _sorted_rows(again.category_daily())] == tables
+    catalog = AnalyticsCatalog(spark, f"{scratch}/analytics")
+    spark.catalog.recoverPartitions(catalog.table("dwd_user_behavior"))
+    assert spark.table(catalog.table("dwd_user_behavior")).count() == len(tables[0])
+    assert spark.table(catalog.table("ads_category_daily")).count() == len(tables[2])
