@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.text import strip_ws
@@ -73,12 +73,14 @@ def category_conflicts(pairs: DataFrame, dimension: DataFrame, key: Sequence[str
 
 
 def key_collisions(dimension: DataFrame) -> DataFrame:
-    """Dimension rows whose ids differ from another row's only in letter case."""
+    """Dimension rows whose ids differ from another row's only in letter case.
+
+    The dimension holds one row per id, so a folded-id group is just the case variants
+    of one id; counting over that small window reads the dimension once.
+    """
     folded = dimension.withColumn("folded_id", F.lower("item_id"))
-    shared = folded.groupBy("folded_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return folded.join(shared.select("folded_id"), "folded_id", "left_semi").select(
-        "item_id", "category", "folded_id"
-    )
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("folded_id"))
+    return folded.withColumn("_n", sharing).filter("_n > 1").select("item_id", "category", "folded_id")
 
 
 def load_audit(parsed: DataFrame) -> DataFrame:
