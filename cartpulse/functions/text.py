@@ -20,8 +20,11 @@ UNICODE_WHITE_SPACE = (
 
 # One CSV field after its leading comma: either a double-quoted run ("" stands for ")
 # or text up to the next comma.  The line is matched with a comma put in front, so
-# every match is non-empty and an empty first or last field is still found.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# every match is non-empty and an empty first or last field is still found.  The
+# quoted run is written as runs of non-quotes between doubled quotes, which Java's
+# engine matches iteratively; an alternation inside the repetition would recurse once
+# per character and overflow the stack on long fields.
+_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"

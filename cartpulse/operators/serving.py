@@ -102,7 +102,11 @@ def recent_windows(rows: DataFrame, n: int = 20) -> DataFrame:
 
 def behavior_distribution(recent: DataFrame) -> DataFrame:
     """Pie slices: every row of the newest window among ``recent`` (one slice per row),
-    labelled with the display name of its type."""
+    labelled with the display name of its type.
+
+    ``recent`` is a bounded top-k list, so the single-partition window holds at most
+    its rows; a join with its own maximum would recompute the list instead.
+    """
     newest = F.max("window_start").over(Window.partitionBy(F.lit(1)))
     return (
         recent.withColumn("_newest", newest)

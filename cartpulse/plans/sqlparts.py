@@ -10,7 +10,7 @@ WS = UNICODE_WHITE_SPACE.replace("'", "''")
 INT_RE = "[+-]?[0-9]+"
 FLOAT_RE = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
-CSV_FIELD_RE = ',("(?:[^"]|"")*"|[^,]*)'
+CSV_FIELD_RE = ',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def strip(expr: str) -> str:

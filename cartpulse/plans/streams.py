@@ -101,11 +101,7 @@ def realtime_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "realtime_metrics_job")
     job = start_realtime_job(_messages(spark, data_dir), root, available_now=True)
     try:
-        job.await_any()
-        for q in (job.hot, job.behavior):
-            q.awaitTermination()
-            if q.exception():
-                raise q.exception()
+        job.await_all()
     finally:
         job.stop()
     hot = _current(spark, job.hot_path, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score")

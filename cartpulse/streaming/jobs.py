@@ -110,6 +110,13 @@ class RealtimeJob:
         else:
             self.spark.streams.awaitAnyTermination(timeout)
 
+    def await_all(self) -> None:
+        """Block until both queries end (available-now runs drain the topic and stop)."""
+        for q in (self.hot, self.behavior):
+            q.awaitTermination()
+            if q.exception():
+                raise q.exception()
+
     def stop(self) -> None:
         for q in (self.hot, self.behavior):
             if q.isActive:

@@ -136,3 +136,11 @@ def test_dimension_loader_cases(spark):
     assert rejected == [(2, 12), (3, 0)]
     dim = {r.item_id: r.category for r in item_dimension(accepted_pairs(parsed), ["file_path", "line_no"]).collect()}
     assert dim == {"IT1": "", "IT2": "A"}
+
+
+def test_long_quoted_field_does_not_exhaust_the_stack(spark):
+    # A made-up line with a 200,000-character quoted category.
+    long = "x," * 100_000
+    line = f'a,"{long}",b'
+    assert _one(spark, csv_field_count, line) == 3
+    assert _one(spark, csv_fields, line)[1] == long
