@@ -26,8 +26,10 @@ UNICODE_WHITE_SPACE = (
 # per character and overflow the stack on long fields.
 _CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Number grammars; \z is the very end of the text (Java's $ would also match before a
+# final line break).
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 

@@ -8,7 +8,7 @@ The serving tables stand in for the relational serving store; ``refresh_jdbc`` i
 
 from __future__ import annotations
 
-import re
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,13 @@ def _columns(schema: T.StructType) -> str:
 class AnalyticsCatalog:
     """Creates and lists the warehouse and serving tables under ``root``.
 
-    Database names get a suffix derived from ``root`` unless given, so several roots
-    can live in one session.
+    Database names get a suffix derived from the whole ``root`` path unless given, so
+    several roots can live in one session.
     """
 
     def __init__(self, spark: SparkSession, root: str, warehouse_db: str | None = None, serving_db: str | None = None):
         self.spark, self.root = spark, root.rstrip("/")
-        tag = re.sub(r"[^0-9a-zA-Z]", "", self.root.rsplit("/", 1)[-1])[:12]
+        tag = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
         self.warehouse_db = warehouse_db or f"social_dw_{tag}"
         self.serving_db = serving_db or f"social_serving_{tag}"
         self.tables = {

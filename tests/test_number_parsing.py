@@ -52,3 +52,7 @@ def test_parse_float_matches_grammar(spark, values):
     for i, v in enumerate(values + extra):
         want = float_by_grammar(v)
         assert (got[i] is None and want is None) or (got[i] == want), repr(v)
+
+
+def test_line_break_after_digits_is_not_a_number(spark):
+    assert _parse(spark, ["0\n", "12\r", "7"], parse_int, "int") == {0: None, 1: None, 2: 7}
