@@ -5,6 +5,7 @@ per trigger."""
 import os
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartpulse.operators.changelog import compact
@@ -176,3 +177,39 @@ def test_replayed_files_stream_back_in_order(spark, sf001, scratch):
     want = decode_events(messages.withColumnRenamed("seq", "msg_offset"), keep=("msg_offset",))
     got = decode_events(seen, keep=("msg_offset",))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_many_batches_of_real_messages_with_a_restart(spark, sf001, scratch):
+    from cartpulse.plans import metrics
+    from cartpulse.session import read_table
+
+    topic = read_table(spark, sf001, "topic_messages")
+    # Cut the topic into 12 files in broker-time order; one file per micro-batch.
+    in_order = Window.orderBy("broker_ts", "kpartition", "msg_offset")
+    cuts = topic.withColumn("part", F.ntile(12).over(in_order)).checkpoint()
+
+    def land(parts):
+        for p in parts:
+            target = f"{scratch}/topic/part_{p:02d}"
+            cuts.filter(F.col("part") == p).drop("part").coalesce(1).write.parquet(target)
+            stamp = time.time() + p
+            for root, _, files in os.walk(target):
+                for f in files:
+                    os.utime(os.path.join(root, f), (stamp, stamp))
+
+    def run():
+        messages = topic_stream(spark, path=f"{scratch}/topic/*", file_name="*.parquet", max_per_trigger=1)
+        q = start_changelog(hot_products_stream(decoded_stream(messages)), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    land(range(1, 7))
+    run()
+    land(range(7, 13))
+    run()
+    log = read_changelog(spark, f"{scratch}/out", HOT_CHANGELOG_SCHEMA)
+    assert log.select("batch_id").distinct().count() == 12
+    current = compact(log, ["window_start", "item_id"], "batch_id").select(
+        "window_start", "window_end", "item_id", "total_hot_score")
+    want = metrics.topic_hot_items(spark, sf001)
+    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
