@@ -30,10 +30,12 @@ def topic_stream(
 ) -> DataFrame:
     """Subscribe to the event topic as a stream of (topic, kpartition, msg_offset, broker_ts, value).
 
-    With ``servers`` and ``topic`` this reads Kafka from ``starting_offsets``.  With
-    ``path`` it reads topic dumps (Parquet files with the same five columns) as a file
-    stream, optionally only files named ``file_name``; this stands in for the broker in
-    tests and backfills.
+    With ``servers`` and ``topic`` this reads Kafka from ``starting_offsets``;
+    ``max_per_trigger`` caps the offsets per micro-batch.  With ``path`` it reads topic
+    dumps (Parquet files with the same five columns) as a file stream, a stand-in for
+    the broker in tests and backfills: ``path`` is a folder or a glob (Spark's file
+    stream cannot take a single file's plain path), ``file_name`` an optional file-name
+    pattern, and ``max_per_trigger`` caps the files per micro-batch.
     """
     if servers:
         reader = (
