@@ -91,6 +91,16 @@ def stream_hot_products_watermarked(spark: SparkSession, data_dir: str) -> DataF
     return _current(spark, path, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score")
 
 
+def stream_hot_products_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-item stream as the original service ran it: each record is stamped with
+    the time its micro-batch runs, not its broker time, so a backlog lands in the
+    windows in which it is processed.  Window bounds depend on the clock; totals per
+    item summed over all windows equal those of the broker-time stream."""
+    records = decoded_stream(_messages(spark, data_dir), time_col=None)
+    path = _run(spark, hot_products_stream(records), "stream_hot_products_processing_time")
+    return _current(spark, path, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score")
+
+
 def realtime_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both aggregations started from one topic definition as one service.
 

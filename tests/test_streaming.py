@@ -213,3 +213,13 @@ def test_many_batches_of_real_messages_with_a_restart(spark, sf001, scratch):
         "window_start", "window_end", "item_id", "total_hot_score")
     want = metrics.topic_hot_items(spark, sf001)
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_processing_time_stream_keeps_every_score(spark, sf001):
+    from cartpulse.plans import metrics, streams
+
+    got = streams.stream_hot_products_processing_time(spark, sf001)
+    per_item = got.groupBy("item_id").agg(F.sum("total_hot_score").alias("s"))
+    want = metrics.topic_hot_items(spark, sf001).groupBy("item_id").agg(F.sum("total_hot_score").alias("s"))
+    assert per_item.exceptAll(want).count() == 0 and want.exceptAll(per_item).count() == 0
+    assert got.filter(F.col("window_start") < F.lit("2026-01-01").cast("timestamp")).count() == 0
