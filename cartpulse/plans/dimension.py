@@ -44,12 +44,14 @@ _FIRST_SQL = f"""(SELECT item_id, category, file_path, line_no FROM (
 BUILD_ITEM_DIMENSION_SQL = f"SELECT item_id, category FROM {_FIRST_SQL}"
 
 
-def load_dimension(parsed: DataFrame, path: str) -> dict:
+def load_dimension(parsed: DataFrame, path: str, report_dir: str | None = None) -> dict:
     """Build the dimension from parsed landed lines, replace the table at ``path`` with it,
     and count the load in the same pass: lines read, lines rejected as short, rows written.
 
     The counts are observed while the rows flow through the job, so the audit costs
-    no second scan; rows written equal the distinct accepted items.
+    no second scan; rows written equal the distinct accepted items.  With
+    ``report_dir``, the rejected lines and the later lines whose category disagrees with
+    the stored dimension are written there as reports, and counted.
     """
     lines_seen = Observation("dimension_lines")
     watched = parsed.observe(
@@ -65,6 +67,16 @@ def load_dimension(parsed: DataFrame, path: str) -> dict:
         "items": written,
         "rows_written": written,
     }
+    if report_dir is not None:
+        stored = parsed.sparkSession.read.parquet(path)
+        counts["rejected_reported"] = write_counted(
+            dimension.rejected_lines(parsed), f"{report_dir}/rejected_lines", fmt="parquet"
+        )
+        counts["conflicts_reported"] = write_counted(
+            dimension.category_conflicts(dimension.accepted_pairs(parsed), stored, FILE_ORDER),
+            f"{report_dir}/category_conflicts",
+            fmt="parquet",
+        )
     log.info("dimension load into %s: %s", path, counts)
     return counts
 
@@ -72,12 +84,12 @@ def load_dimension(parsed: DataFrame, path: str) -> dict:
 def build_item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension from landed files and replace the serving table with it.
 
-    The table is written to a fresh folder of this run and read back, so the returned
-    rows are what was stored.
+    The table is written to a fresh folder of this run, with the rejected-line and
+    conflict reports beside it, and read back, so the returned rows are what was stored.
     """
-    path = f"{run_folder(spark, 'item_dimension')}/item_categories"
-    load_dimension(_parsed(spark, data_dir), path)
-    return spark.read.parquet(path)
+    run = run_folder(spark, "item_dimension")
+    load_dimension(_parsed(spark, data_dir), f"{run}/item_categories", report_dir=f"{run}/reports")
+    return spark.read.parquet(f"{run}/item_categories")
 
 
 ITEM_CATEGORY_CONFLICTS_SQL = f"""

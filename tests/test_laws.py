@@ -155,3 +155,11 @@ def test_warehouse_rerun_gives_the_same_tables(spark, sf001, scratch):
     spark.catalog.recoverPartitions(catalog.table("dwd_user_behavior"))
     assert spark.table(catalog.table("dwd_user_behavior")).count() == len(tables[0])
     assert spark.table(catalog.table("ads_category_daily")).count() == len(tables[2])
+
+
+def test_dimension_load_writes_its_reports(spark, sf001, scratch):
+    parsed = parsed_lines(read_table(spark, sf001, "landed_lines"))
+    counts = dimension_jobs.load_dimension(parsed, f"{scratch}/dim", report_dir=f"{scratch}/reports")
+    assert counts["rejected_reported"] == counts["rows_rejected"] == dimension_jobs.rejected_short_lines(spark, sf001).count()
+    assert counts["conflicts_reported"] == dimension_jobs.item_category_conflicts(spark, sf001).count()
+    assert spark.read.parquet(f"{scratch}/reports/category_conflicts").count() == counts["conflicts_reported"]
