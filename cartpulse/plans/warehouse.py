@@ -119,13 +119,19 @@ def reload_detail_day(spark: SparkSession, data_dir: str, day: str = RELOAD_DAY)
 
 
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and load day: views, likes, comments, shares, saves, cart adds, purchases, spend."""
-    return ops.user_daily(ops.clean_detail(_log(spark, data_dir)))
+    """Per user and load day: views, likes, comments, shares, saves, cart adds, purchases,
+    spend.  Stored as a columnar table (replaced on each run) and returned as stored."""
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    write_table(ops.user_daily(ops.clean_detail(_log(spark, data_dir))), wh.user_daily_path, wh.fmt)
+    return wh.user_daily()
 
 
 def category_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load day and category: page views, likes and purchases from the cleaned detail."""
-    return ops.category_daily(ops.clean_detail(_log(spark, data_dir)))
+    """Per load day and category: page views, likes and purchases from the cleaned detail.
+    Stored as a columnar table (replaced on each run) and returned as stored."""
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    write_table(ops.category_daily(ops.clean_detail(_log(spark, data_dir))), wh.category_daily_path, wh.fmt)
+    return wh.category_daily()
 
 
 def warehouse_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
