@@ -1,7 +1,8 @@
 """Writers for result tables.
 
 * ``append_batch`` stores one micro-batch of a changelog under its own ``batch_id``
-  folder, replacing that folder, so a retried batch is stored once.
+  folder, replacing that folder, so a retried batch is stored once;
+  ``append_batch_jdbc`` appends it to a database table instead.
 * ``write_partitions`` replaces only the day partitions present in the data.
 * ``refresh_table`` empties a catalog table, keeps its definition and reloads it,
   reporting rows read and written; ``refresh_jdbc`` does the same over JDBC.
@@ -37,6 +38,30 @@ def append_batch(path: str, fmt: str = "parquet"):
     return write
 
 
+def append_batch_jdbc(url: str, table: str, properties: dict | None = None, batch_size: int = 1000):
+    """A ``foreachBatch`` function that appends each batch to a JDBC table with its batch
+    id and insert time.
+
+    A database table cannot drop a batch's earlier attempt through Spark, so a replayed
+    batch is appended again; readers take the latest row per key and batch with
+    ``compact(..., order_col="batch_id")``, which makes the duplicates harmless.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            with_audit_columns(batch, batch_id)
+            .write.format("jdbc")
+            .mode("append")
+            .option("url", url)
+            .option("dbtable", table)
+            .option("batchsize", batch_size)
+            .options(**(properties or {}))
+            .save()
+        )
+
+    return write
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str = "dt", fmt: str = "orc") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
