@@ -65,16 +65,20 @@ def start_changelog(
     name: str | None = None,
     trigger: str | None = TRIGGER,
     available_now: bool = False,
+    sink=None,
 ) -> StreamingQuery:
     """Start ``aggregate`` in update mode, appending each batch to the changelog at ``out_path``.
 
     ``available_now`` processes what is there and stops (backfills and tests);
-    otherwise a micro-batch runs every ``trigger``.
+    otherwise a micro-batch runs every ``trigger``.  ``sink`` replaces the file
+    changelog with another ``foreachBatch`` function, e.g. ``append_batch_jdbc``.
     """
-    _make_folder(aggregate.sparkSession, out_path)
+    if sink is None:
+        _make_folder(aggregate.sparkSession, out_path)
+        sink = append_batch(out_path)
     writer = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(append_batch(out_path))
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )
     if name:
