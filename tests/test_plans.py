@@ -60,3 +60,25 @@ def test_heat_from_log_aggregates_before_the_join(spark, sf001):
     plan = _plan(metrics.category_heat_from_log(spark, sf001))
     # The per-item partial aggregate sits below the join with the dimension.
     assert plan.index("Join") < plan.rindex("HashAggregate")
+
+
+def _all_jobs():
+    import inspect
+
+    from cartpulse.plans import dimension as dimension_jobs
+    from cartpulse.plans import warehouse as warehouse_jobs
+
+    jobs = []
+    for mod in (dashboard, metrics, ingest, dimension_jobs, warehouse_jobs):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+                jobs.append(pytest.param(fn, id=name))
+    return jobs
+
+
+@pytest.mark.parametrize("job", _all_jobs())
+def test_no_cross_joins_or_python(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan, marker
