@@ -82,3 +82,17 @@ def test_no_cross_joins_or_python(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan, marker
+
+
+def test_reading_one_day_prunes_partitions(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    wh = warehouse.Warehouse(spark, f"{scratch}/wh")
+    wh.load_detail(spark.read.parquet(f"{sf001}/behavior_log.parquet"))
+    day = wh.detail().filter(F.col("dt") == "2025-03-05")
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(dt" in plan and "(dt#" in plan and "= 2025-03-05)" in plan
+    from cartpulse.operators.warehouse import clean_detail
+
+    raw_day = spark.read.parquet(f"{sf001}/behavior_log.parquet").filter("land_dt = '2025-03-05'")
+    assert day.count() == clean_detail(raw_day).count() > 0
