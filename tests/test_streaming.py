@@ -5,6 +5,7 @@ per trigger."""
 import os
 import time
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -179,9 +180,16 @@ def test_replayed_files_stream_back_in_order(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_many_batches_of_real_messages_with_a_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("kind", ["hot", "behavior"])
+def test_many_batches_of_real_messages_with_a_restart(spark, sf001, scratch, kind):
     from cartpulse.plans import metrics
     from cartpulse.session import read_table
+    from cartpulse.streaming.jobs import BEHAVIOR_CHANGELOG_SCHEMA, behavior_stats_stream
+
+    if kind == "hot":
+        build, schema, key, total = hot_products_stream, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score"
+    else:
+        build, schema, key, total = behavior_stats_stream, BEHAVIOR_CHANGELOG_SCHEMA, "behavior_type", "total_count"
 
     topic = read_table(spark, sf001, "topic_messages")
     # Cut the topic into 12 files in broker-time order; one file per micro-batch.
@@ -199,7 +207,7 @@ def test_many_batches_of_real_messages_with_a_restart(spark, sf001, scratch):
 
     def run():
         messages = topic_stream(spark, path=f"{scratch}/topic/*", file_name="*.parquet", max_per_trigger=1)
-        q = start_changelog(hot_products_stream(decoded_stream(messages)), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+        q = start_changelog(build(decoded_stream(messages)), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -207,11 +215,10 @@ def test_many_batches_of_real_messages_with_a_restart(spark, sf001, scratch):
     run()
     land(range(7, 13))
     run()
-    log = read_changelog(spark, f"{scratch}/out", HOT_CHANGELOG_SCHEMA)
+    log = read_changelog(spark, f"{scratch}/out", schema)
     assert log.select("batch_id").distinct().count() == 12
-    current = compact(log, ["window_start", "item_id"], "batch_id").select(
-        "window_start", "window_end", "item_id", "total_hot_score")
-    want = metrics.topic_hot_items(spark, sf001)
+    current = compact(log, ["window_start", key], "batch_id").select("window_start", "window_end", key, total)
+    want = metrics.topic_hot_items(spark, sf001) if kind == "hot" else metrics.topic_behavior_counts(spark, sf001)
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
 
 
