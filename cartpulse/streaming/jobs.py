@@ -13,6 +13,7 @@ did; pass ``watermark`` to close windows and drop records that arrive after them
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ def start_changelog(
     name: str | None = None,
     trigger: str | None = TRIGGER,
     available_now: bool = False,
-    sink=None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start ``aggregate`` in update mode, appending each batch to the changelog at ``out_path``.
 
