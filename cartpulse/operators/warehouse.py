@@ -100,3 +100,19 @@ def consistency_check(user_daily_df: DataFrame, category_daily_df: DataFrame) ->
         "purchases_category",
         agree.alias("agree"),
     )
+
+
+def load_audit(raw: DataFrame, dt: str = "land_dt", time_col: str = "recv_ts") -> DataFrame:
+    """Per load day: raw rows, rows cleaning drops (no user or item), detail rows, and late
+    rows (landed after the UTC day they were received).  One aggregate pass, no join.
+    """
+    user, item = strip_ws("user_id"), strip_ws("item_id")
+    dropped = user.isNull() | (user == "") | item.isNull() | (item == "")
+    seconds = F.unix_seconds(F.col(time_col))
+    received_day = F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))
+    return raw.groupBy(F.col(dt).cast("string").alias("dt")).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(dropped).alias("dropped_rows"),
+        F.count_if(~dropped).alias("detail_rows"),
+        F.count_if(F.col(dt).cast("date") > received_day).alias("late_rows"),
+    )

@@ -104,6 +104,21 @@ SELECT coalesce(u.dt, c.dt) AS dt, views_user, views_category, likes_user, likes
 FROM u FULL OUTER JOIN c ON u.dt = c.dt"""
 
 
+_DROPPED_SQL = f"(coalesce({strip('user_id')}, '') = '' OR coalesce({strip('item_id')}, '') = '')"
+
+DETAIL_LOAD_AUDIT_SQL = f"""
+SELECT land_dt AS dt, count(*) AS raw_rows,
+       count(*) FILTER (WHERE {_DROPPED_SQL}) AS dropped_rows,
+       count(*) FILTER (WHERE NOT {_DROPPED_SQL}) AS detail_rows,
+       count(*) FILTER (WHERE CAST(land_dt AS DATE) > CAST(recv_ts AT TIME ZONE 'UTC' AS DATE)) AS late_rows
+FROM behavior_log GROUP BY land_dt"""
+
+
+def detail_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: raw rows, rows cleaning drops, detail rows written, late rows."""
+    return ops.load_audit(_log(spark, data_dir))
+
+
 def clean_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw layer into the day-partitioned detail layer and return what was stored."""
     wh = Warehouse(spark, run_folder(spark, "warehouse"))

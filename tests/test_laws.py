@@ -163,3 +163,12 @@ def test_dimension_load_writes_its_reports(spark, sf001, scratch):
     assert counts["rejected_reported"] == counts["rows_rejected"] == dimension_jobs.rejected_short_lines(spark, sf001).count()
     assert counts["conflicts_reported"] == dimension_jobs.item_category_conflicts(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/reports/category_conflicts").count() == counts["conflicts_reported"]
+
+
+def test_load_audit_matches_the_detail(spark, sf001):
+    audit = {r.dt: r for r in warehouse.detail_load_audit(spark, sf001).collect()}
+    from cartpulse.operators import warehouse as ops
+
+    detail = ops.clean_detail(read_table(spark, sf001, "behavior_log")).groupBy("dt").count().collect()
+    assert {r.dt: r["count"] for r in detail} == {d: r.detail_rows for d, r in audit.items() if r.detail_rows}
+    assert all(r.raw_rows == r.dropped_rows + r.detail_rows for r in audit.values())
