@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
@@ -23,9 +23,9 @@ MARGINS = ("source", "lang", "topic")
 TOPICS = 8
 SLOTS = 32
 TEMPER = 0.7
-ROUNDS = 10
+ROUNDS = 8
 KEEP = 0.5
-TOLERANCE = 0.01
+TOLERANCE = 0.02
 
 
 def _letter_profile(text: bytes) -> np.ndarray:
@@ -71,24 +71,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP, ro
     round changes no factor by more than ``TOLERANCE``, or after ``rounds`` rounds if
     the targets contradict each other.
     """
-    targets = {name: stored(target.withColumnRenamed(name, "value"), "mixing") for name, target in targets.items()}
+    for name, target in targets.items():
+        target = stored(target.select(F.col(name).alias("value"), F.col("share").alias(f"share_{name}")), "mixing")
+        cells = cells.join(target, cells[name].eqNullSafe(target["value"]), "left").drop("value")
+    cells = stored(cells.fillna(0.0, [f"share_{name}" for name in targets]).withColumn("rate", F.lit(keep)), "mixing")
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    cells = cells.withColumn("rate", F.lit(keep))
     for _ in range(rounds):
-        moves = []
-        for name, target in targets.items():
-            sums = cells.groupBy(F.col(name).alias("margin")).agg(F.sum(F.col("rate") * F.col("tokens")).alias("now"))
-            wanted = sums.join(target, sums["margin"].eqNullSafe(target["value"]), "left")
-            factor = F.coalesce(F.lit(budget) * F.col("share") / F.nullif("now", F.lit(0.0)), F.lit(0.0))
-            wanted = wanted.select("margin", factor.alias(f"factor_{name}"))
-            cells = cells.join(wanted, cells[name].eqNullSafe(wanted["margin"])).drop("margin")
-            cells = cells.withColumn("rate", F.col("rate") * F.col(f"factor_{name}"))
-            moves.append(F.max(F.when(F.col("rate") > 0, F.abs(F.col(f"factor_{name}") - 1))))
-        fitted = stored(cells.withColumn("rate", F.least("rate", F.lit(1.0))), "mixing")
-        cells = fitted.drop(*[f"factor_{name}" for name in targets])
-        if max((x or 0.0 for x in fitted.agg(*moves).first()), default=0.0) <= TOLERANCE:
+        cells = cells.withColumn("move", F.lit(0.0))
+        for name in targets:
+            now = F.sum(F.col("rate") * F.col("tokens")).over(Window.partitionBy(name))
+            cells = cells.withColumn("factor", F.coalesce(F.lit(budget) * F.col(f"share_{name}") / F.nullif(now, F.lit(0.0)), F.lit(0.0)))
+            cells = cells.withColumn("rate", F.col("rate") * F.col("factor"))
+            cells = cells.withColumn("move", F.greatest("move", F.abs(F.col("factor") - 1)))
+        cells = stored(cells.withColumn("rate", F.least("rate", F.lit(1.0))).drop("factor"), "mixing")
+        moved = cells.where("rate > 0").agg(F.max("move")).first()[0] or 0.0
+        cells = cells.drop("move")
+        if moved <= TOLERANCE:
             break
-    return cells
+    return cells.drop(*[f"share_{name}" for name in targets])
 
 
 def _against_language(rows: DataFrame, means: DataFrame) -> DataFrame:
