@@ -19,12 +19,13 @@ UNICODE_WHITE_SPACE = (
 )
 
 # One CSV field after its leading comma: either a double-quoted run ("" stands for ")
-# or text up to the next comma.  The line is matched with a comma put in front, so
+# with whatever follows it, or text up to the next comma.  The line is matched with a comma put in front, so
 # every match is non-empty and an empty first or last field is still found.  The
 # quoted run is written as runs of non-quotes between doubled quotes, which Java's
 # engine matches iteratively; an alternation inside the repetition would recurse once
 # per character and overflow the stack on long fields.
-_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+_WHOLLY_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
 
 # Number grammars; \z is the very end of the text (Java's $ would also match before a
 # final line break).
@@ -52,14 +53,15 @@ def csv_fields(line: Column | str) -> Column:
     """Split a CSV line into its fields, honoring double-quote quoting.
 
     A field wholly in double quotes is unquoted and may hold commas; ``""`` inside it
-    stands for one quote.  A blank line has no fields (an empty array); NULL gives NULL.
+    stands for one quote.  Any other field keeps its text and quotes as they are, also
+    ``"ab"c``, whose quoted commas do not split.  A blank line has no fields (an empty array); NULL gives NULL.
     """
     line = _col(line)
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     unquoted = F.transform(
         raw,
         lambda x: F.when(
-            x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
+            x.rlike(_WHOLLY_QUOTED),
             F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(x),
     )

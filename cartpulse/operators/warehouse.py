@@ -7,7 +7,9 @@ the load day.  Records have no key, so repeated rows are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.metrics import UNKNOWN_CATEGORY
@@ -15,6 +17,7 @@ from cartpulse.functions.text import blank_to, strip_ws
 from cartpulse.schema import EVENT_COLUMNS
 
 SPEND_TYPE = "decimal(18,2)"
+MOST_SPEND = Decimal("9999999999999999.99")
 
 
 def clean_detail(raw: DataFrame, dt: str = "land_dt") -> DataFrame:
@@ -37,14 +40,25 @@ def _sum(c: str):
     return F.sum(F.col(c).cast("bigint"))
 
 
+def _spend(price: Column) -> Column:
+    """A price rounded to the cent; one beyond what the spend type holds counts as the nearest it holds."""
+    fits = price.try_cast(SPEND_TYPE)
+    beyond = F.when(price > 0, F.lit(MOST_SPEND)).when(price < 0, F.lit(-MOST_SPEND))
+    return F.when(~F.isnan(price), F.coalesce(fits, beyond))
+
+
 def user_daily(detail: DataFrame) -> DataFrame:
     """Per user and day: views, likes, comments, shares, saves, cart adds, purchases, spend.
 
     Sums skip NULLs (NULL when all are NULL).  Purchases are records with label = 1;
-    spend is the sum of their prices rounded to the cent, 0 without purchases.
+    spend is the sum of their prices rounded to the cent, 0 without purchases.  A price or
+    a sum beyond the spend type counts as the largest it holds, so one bad price cannot
+    stop the load or hide a user's total; a price that is not a number counts as NULL.
     """
     bought = F.col("label") == 1
-    cents = F.when(bought, F.col("price").cast(SPEND_TYPE))
+    cents = F.when(bought, _spend(F.col("price")))
+    total = F.sum(cents)
+    spent = F.when(total.isNotNull(), F.greatest(F.least(total, F.lit(MOST_SPEND)), F.lit(-MOST_SPEND)))
     return detail.groupBy("user_id", "dt").agg(
         _sum("pv_count").alias("total_views"),
         _sum("like_num").alias("total_likes"),
@@ -54,7 +68,7 @@ def user_daily(detail: DataFrame) -> DataFrame:
         _sum("add2cart").alias("total_cart"),
         F.count_if(bought).alias("total_purchase"),
         F.when(F.count_if(bought) == 0, F.lit(0).cast(SPEND_TYPE))
-        .otherwise(F.sum(cents))
+        .otherwise(spent)
         .cast(SPEND_TYPE)
         .alias("total_spend"),
     )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.operators import dimension
+from cartpulse.plans.catalog import AnalyticsCatalog
 from cartpulse.plans.sqlparts import csv_list, strip
-from cartpulse.session import read_table, run_folder
+from cartpulse.session import lasting_folder, read_table, run_folder
 from cartpulse.schema import MIN_DIMENSION_FIELDS
-from cartpulse.sinks.writers import write_counted
+from cartpulse.sinks.writers import refresh_table, write_counted, write_table
 from cartpulse.sources.landed import parsed_lines
 
 log = logging.getLogger(__name__)
@@ -84,12 +85,26 @@ def load_dimension(parsed: DataFrame, path: str, report_dir: str | None = None)
 def build_item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension from landed files and replace the serving table with it.
 
-    The table is written to a fresh folder of this run, with the rejected-line and
-    conflict reports beside it, and read back, so the returned rows are what was stored.
+    The new dimension and its rejected-line and conflict reports are written to a folder of
+    this run first; the serving table's whole content is then replaced in one commit.
     """
     run = run_folder(spark, "item_dimension")
     load_dimension(_parsed(spark, data_dir), f"{run}/item_categories", report_dir=f"{run}/reports")
-    return spark.read.parquet(f"{run}/item_categories")
+    catalog = AnalyticsCatalog(spark, lasting_folder(spark, data_dir))
+    catalog.create_all()
+    refresh_table(spark.read.parquet(f"{run}/item_categories"), catalog.table("item_categories"))
+    return spark.table(catalog.table("item_categories"))
+
+
+def _stored_dimension(spark: SparkSession, pairs: DataFrame, order: list[str]) -> DataFrame:
+    """The dimension of ``pairs``, written and read back.
+
+    A join with a stored table lets adaptive execution split the rows of a hot item; a
+    dimension aggregated in the same plan would hold them together.
+    """
+    path = f"{run_folder(spark, 'kept_categories')}/item_categories"
+    write_table(dimension.item_dimension(pairs, order), path, "parquet")
+    return spark.read.parquet(path)
 
 
 ITEM_CATEGORY_CONFLICTS_SQL = f"""
@@ -101,8 +116,7 @@ WHERE p.category <> k.category"""
 def item_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every later landed line whose category differs from the one its item kept."""
     pairs = dimension.accepted_pairs(_parsed(spark, data_dir))
-    dim = dimension.item_dimension(pairs, FILE_ORDER)
-    return dimension.category_conflicts(pairs, dim, FILE_ORDER)
+    return dimension.category_conflicts(pairs, _stored_dimension(spark, pairs, FILE_ORDER), FILE_ORDER)
 
 
 REJECTED_SHORT_LINES_SQL = f"""
@@ -177,5 +191,4 @@ def category_conflicts_from_raw_layer(spark: SparkSession, data_dir: str) -> Dat
     after the filter, so only the few conflicting rows are shuffled for it.
     """
     pairs = _raw_pairs(spark, data_dir)
-    dim = dimension.item_dimension(pairs, RAW_ORDER)
-    return dimension.category_conflicts(pairs, dim, RAW_ORDER).dropDuplicates(RAW_ORDER)
+    return dimension.category_conflicts(pairs, _stored_dimension(spark, pairs, RAW_ORDER), RAW_ORDER).dropDuplicates(RAW_ORDER)

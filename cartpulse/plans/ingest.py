@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpulse.plans.sqlparts import csv_list, decoded_topic, typed
 from cartpulse.session import read_table, run_folder
 from cartpulse.sources.landed import raw_layer, replay_lines
-from cartpulse.sources.topic import decode_events, encode_lines, publish_lines
+from cartpulse.sources.topic import decode_events, encode_lines, publish_lines, repeated_payloads
 
 DECODE_TOPIC_PAYLOADS_SQL = f"SELECT * EXCLUDE (broker_ts) FROM {decoded_topic()}"
 
@@ -52,3 +52,17 @@ FROM landed_lines WHERE line_no > 1 AND line <> ''"""
 def raw_layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files read as the raw external table: split at every comma, quotes plain."""
     return raw_layer(read_table(spark, data_dir, "landed_lines"))
+
+
+TOPIC_RETRY_REPORT_SQL = """
+WITH r AS (SELECT * FROM topic_messages WHERE octet_length(value) > 0 AND hex(value) NOT LIKE hex('user_id,') || '%'),
+     p AS (SELECT *, row_number() OVER (PARTITION BY topic, value, kpartition ORDER BY msg_offset) AS n FROM r),
+     f AS (SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY broker_ts, kpartition) AS k FROM p WHERE n = 1)
+SELECT r.topic, r.kpartition, r.msg_offset, r.broker_ts, r.value, f.kpartition AS first_kpartition, f.msg_offset AS first_offset
+FROM r JOIN f ON r.topic = f.topic AND r.value = f.value AND f.k = 1
+WHERE NOT (r.kpartition = f.kpartition AND r.msg_offset = f.msg_offset)"""
+
+
+def topic_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that repeats an earlier payload, as producer retries leave them."""
+    return repeated_payloads(read_table(spark, data_dir, "topic_messages"))

@@ -10,7 +10,8 @@ WS = UNICODE_WHITE_SPACE.replace("'", "''")
 INT_RE = "[+-]?[0-9]+"
 FLOAT_RE = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
-CSV_FIELD_RE = ',("[^"]*(?:""[^"]*)*"|[^,]*)'
+CSV_FIELD_RE = ',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+QUOTED_RE = '"[^"]*(?:""[^"]*)*"'
 
 
 def strip(expr: str) -> str:
@@ -21,7 +22,7 @@ def csv_list(line: str) -> str:
     """Quote-aware fields of a line as a DuckDB list; empty for a blank line."""
     raw = f"regexp_extract_all(',' || {line}, '{CSV_FIELD_RE}', 1)"
     unq = (
-        f"list_transform({raw}, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+        f"list_transform({raw}, lambda x: CASE WHEN regexp_full_match(x, '{QUOTED_RE}') "
         f"THEN replace(x[2:length(x)-1], '\"\"', '\"') ELSE x END)"
     )
     return f"CASE WHEN {line} = '' THEN []::VARCHAR[] ELSE {unq} END"

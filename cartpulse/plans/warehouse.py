@@ -9,10 +9,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.operators import audience
 from cartpulse.operators import warehouse as ops
 from cartpulse.plans.catalog import AnalyticsCatalog
 from cartpulse.plans.sqlparts import strip
-from cartpulse.session import read_table, run_folder
+from cartpulse.session import lasting_folder, read_table
 from cartpulse.sinks.writers import refresh_table, write_partitions, write_table
 from cartpulse.schema import CATEGORY_DAILY_SCHEMA, DETAIL_SCHEMA, EVENT_COLUMNS, USER_DAILY_SCHEMA
 
@@ -34,11 +35,14 @@ class Warehouse:
         """Clean ``raw`` into the detail layer, replacing only the days it holds.
 
         With ``days``, only raw rows landed on those days are read (the filter reaches
-        the scan) and only their partitions are rewritten.
+        the scan) and each of their partitions is replaced, also by nothing if no row of
+        that day is usable any more.
         """
-        if days is not None:
-            raw = raw.filter(F.col("land_dt").isin(days))
-        write_partitions(ops.clean_detail(raw), self.detail_path, "dt", self.fmt)
+        if days is None:
+            write_partitions(ops.clean_detail(raw), self.detail_path, "dt", self.fmt)
+        for day in days or ():
+            rows = ops.clean_detail(raw.filter(F.col("land_dt") == day)).drop("dt")
+            write_table(rows, f"{self.detail_path}/dt={day}", self.fmt)
 
     def detail(self) -> DataFrame:
         """The detail layer; ``dt`` stays a yyyy-MM-dd string."""
@@ -121,14 +125,14 @@ def detail_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw layer into the day-partitioned detail layer and return what was stored."""
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
     wh.load_detail(_log(spark, data_dir))
     return wh.detail()
 
 
 def reload_detail_day(spark: SparkSession, data_dir: str, day: str = RELOAD_DAY) -> DataFrame:
     """Rerun the detail load for one landing day; only that day's partition is rewritten."""
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
     wh.load_detail(_log(spark, data_dir), days=[day])
     return wh.detail().filter(F.col("dt") == day)
 
@@ -136,7 +140,7 @@ def reload_detail_day(spark: SparkSession, data_dir: str, day: str = RELOAD_DAY)
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and load day: views, likes, comments, shares, saves, cart adds, purchases,
     spend.  Stored as a columnar table (replaced on each run) and returned as stored."""
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
     write_table(ops.user_daily(ops.clean_detail(_log(spark, data_dir))), wh.user_daily_path, wh.fmt)
     return wh.user_daily()
 
@@ -144,7 +148,7 @@ def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day and category: page views, likes and purchases from the cleaned detail.
     Stored as a columnar table (replaced on each run) and returned as stored."""
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
     write_table(ops.category_daily(ops.clean_detail(_log(spark, data_dir))), wh.category_daily_path, wh.fmt)
     return wh.category_daily()
 
@@ -156,23 +160,30 @@ def warehouse_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_warehouse_load(spark: SparkSession, raw: DataFrame, root: str, days: list[str] | None = None) -> Warehouse:
-    """The full warehouse run: tables created if absent, detail loaded, summaries rebuilt."""
-    AnalyticsCatalog(spark, root).create_all()
+    """The full warehouse run: tables created if absent, detail loaded, summaries rebuilt.
+
+    Afterwards every table can be read through SQL as well.
+    """
+    catalog = AnalyticsCatalog(spark, root)
+    catalog.create_all()
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.load_detail(raw, days)
     wh.build_summaries()
+    spark.catalog.recoverPartitions(catalog.table("dwd_user_behavior"))
+    for name in ("dwd_user_behavior", "dws_user_daily", "ads_category_daily"):
+        spark.catalog.refreshTable(catalog.table(name))
     return wh
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse load and return the stored category daily summary."""
-    wh = run_warehouse_load(spark, _log(spark, data_dir), run_folder(spark, "analytics"))
+    wh = run_warehouse_load(spark, _log(spark, data_dir), lasting_folder(spark, data_dir))
     return wh.category_daily()
 
 
 def export_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the category daily summary into the serving store's table, replacing its content."""
-    catalog = AnalyticsCatalog(spark, run_folder(spark, "analytics"))
+    catalog = AnalyticsCatalog(spark, lasting_folder(spark, data_dir))
     catalog.create_all()
     summary = ops.category_daily(ops.clean_detail(_log(spark, data_dir)))
     counts = refresh_table(summary.select("dt", "category", "total_pv", "total_likes", "total_purchase"), catalog.table("category_daily_stats"))
@@ -184,8 +195,36 @@ def create_analytics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse and serving databases and their eight tables if absent, then
     fill the serving tables with the stored results found in ``data_dir`` and list every
     table with its row count."""
-    catalog = AnalyticsCatalog(spark, run_folder(spark, "analytics"))
+    catalog = AnalyticsCatalog(spark, lasting_folder(spark, data_dir))
     catalog.create_all()
     for name in ("hot_products", "behavior_stats", "item_categories"):
         refresh_table(read_table(spark, data_dir, name), catalog.table(name))
     return catalog.inventory()
+
+
+DAILY_CONVERSION_FUNNEL_SQL = f"""
+SELECT dt, category, count(DISTINCT user_id) AS users,
+  count(DISTINCT user_id) FILTER (WHERE pv_count > 0) AS clicked,
+  count(DISTINCT user_id) FILTER (WHERE collect_num > 0) AS collected,
+  count(DISTINCT user_id) FILTER (WHERE add2cart > 0) AS carted,
+  count(DISTINCT user_id) FILTER (WHERE label = 1) AS bought
+FROM {_DETAIL_SQL} GROUP BY GROUPING SETS ((dt, category), (dt))"""
+
+
+def daily_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and category, how many users clicked, collected, added to cart and bought."""
+    return audience.conversion_funnel(ops.clean_detail(_log(spark, data_dir)))
+
+
+USER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, dt FROM {_DETAIL_SQL}),
+     c AS (SELECT user_id, min(dt) AS cohort_dt FROM a GROUP BY user_id),
+     n AS (SELECT cohort_dt, count(*) AS cohort_users FROM c GROUP BY cohort_dt)
+SELECT cohort_dt, CAST(date_diff('day', CAST(cohort_dt AS DATE), CAST(dt AS DATE)) AS INTEGER) AS day_no,
+       count(*) AS active_users, max(cohort_users) AS cohort_users
+FROM a JOIN c USING (user_id) JOIN n USING (cohort_dt) GROUP BY cohort_dt, dt"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort of users by first day, how many are active again on each later day."""
+    return audience.retention(ops.clean_detail(_log(spark, data_dir)))

@@ -82,7 +82,7 @@ HOT_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
         T.StructField("item_id", T.StringType()),
-        T.StructField("total_hot_score", T.IntegerType()),
+        T.StructField("total_hot_score", T.LongType()),
         T.StructField("created_at", T.TimestampType()),
     ]
 )

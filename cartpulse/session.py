@@ -7,6 +7,7 @@ setting is read from the running session; this module never invents a local fold
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cartpulse/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, data_dir: str) -> str:
+    """The one folder that holds the warehouse and serving tables built from ``data_dir``.
+
+    Every run on the same data finds the tables of the runs before it there.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cartpulse/analytics/{tag}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

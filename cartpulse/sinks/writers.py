@@ -17,22 +17,28 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# Room for the row numbers of one batch: 33 bits in each of up to 64 files.
+BATCH_ID_SHIFT = 39
+
 
 def with_audit_columns(df: DataFrame, batch_id: int) -> DataFrame:
     """Add the micro-batch id and the insert time to every stored result row."""
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("created_at", F.current_timestamp())
 
 
-def append_batch(path: str, fmt: str = "parquet"):
+def append_batch(path: str, fmt: str = "parquet", files: int = 4):
     """A ``foreachBatch`` function that writes each batch to ``<path>/batch_id=<n>``.
 
     The folder of a batch is overwritten as a whole, so a batch replayed after a
     failure replaces its earlier attempt instead of adding to it.  The batch is
-    written in a single action, so the stateful plan behind it runs once.
+    written in a single action, so the stateful plan behind it runs once.  A batch
+    becomes at most ``files`` files however many state partitions there are.  ``id``
+    numbers the rows uniquely, rising from batch to batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("created_at", F.current_timestamp())
+        row = F.monotonically_increasing_id() + F.lit(batch_id << BATCH_ID_SHIFT)
+        out = batch.repartition(files).select(row.alias("id"), "*", F.current_timestamp().alias("created_at"))
         out.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
     return write

@@ -163,3 +163,31 @@ def publish_lines(
         .write.mode("append")
         .parquet(path)
     )
+
+
+def repeated_payloads(messages: DataFrame) -> DataFrame:
+    """Every message whose payload its topic already held, with the place of the first copy.
+
+    Values without a record (NULL, empty, or a header line) are left out.  The first copy is
+    each partition's lowest offset; of these the earliest by broker time, then the lowest
+    partition.
+    """
+    holds_record = (F.length("value") > 0) & (F.substring("value", 1, 8) != F.lit(b"user_id,"))
+    records = messages.where(holds_record)
+    copies = records.groupBy("topic", "value", "kpartition").agg(
+        F.min("msg_offset").alias("offset"), F.min_by("broker_ts", "msg_offset").alias("at"), F.count("*").alias("held")
+    )
+    first = copies.groupBy("topic", "value").agg(
+        F.min(F.struct("at", "kpartition", "offset")).alias("first"), F.sum("held").alias("held")
+    )
+    again = records.join(first.where("held > 1").drop("held"), ["topic", "value"])
+    own = (F.col("kpartition") == F.col("first.kpartition")) & (F.col("msg_offset") == F.col("first.offset"))
+    return again.where(~own).select(
+        "topic",
+        "kpartition",
+        "msg_offset",
+        "broker_ts",
+        "value",
+        F.col("first.kpartition").alias("first_kpartition"),
+        F.col("first.offset").alias("first_offset"),
+    )

@@ -13,6 +13,7 @@ did; pass ``watermark`` to close windows and drop records that arrive after them
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -52,10 +53,16 @@ def behavior_stats_stream(records: DataFrame, duration: str = "5 minutes", water
     return behavior_counts(records, "event_time", duration)
 
 
-def _make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` so the changelog can be read even before a batch has landed."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jvm_path)
+def _prepare_changelog(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Create ``path`` so it can be read before a batch has landed, and refuse a new
+    ``checkpoint`` on a changelog that already holds batches: its batch numbers would start
+    again at 0 and older, higher-numbered totals would win."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder, state = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
+    fs = folder.getFileSystem(conf)
+    fs.mkdirs(folder)
+    if len(fs.listStatus(folder)) and not state.getFileSystem(conf).exists(state):
+        raise ValueError(f"{path} holds batches of another checkpoint; start the new one on an empty changelog")
 
 
 def start_changelog(
@@ -75,7 +82,7 @@ def start_changelog(
     changelog with another ``foreachBatch`` function, e.g. ``append_batch_jdbc``.
     """
     if sink is None:
-        _make_folder(aggregate.sparkSession, out_path)
+        _prepare_changelog(aggregate.sparkSession, out_path, checkpoint)
         sink = append_batch(out_path)
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -89,8 +96,11 @@ def start_changelog(
 
 
 def read_changelog(spark: SparkSession, out_path: str, value_schema: str) -> DataFrame:
-    """Read a changelog written by ``start_changelog``: its rows plus ``batch_id``."""
-    schema = f"{value_schema}, created_at timestamp, batch_id bigint"
+    """Read a changelog written by ``start_changelog``: its rows plus ``batch_id``.
+
+    ``id`` rises with the batch and is unique, as the dashboard functions expect.
+    """
+    schema = f"id bigint, {value_schema}, created_at timestamp, batch_id bigint"
     return spark.read.schema(schema).parquet(out_path)
 
 
@@ -109,11 +119,19 @@ class RealtimeJob:
     behavior_path: str
 
     def await_any(self, timeout: float | None = None) -> None:
-        """Block until either query stops (the service stops with it)."""
-        if timeout is None:
-            self.spark.streams.awaitAnyTermination()
-        else:
-            self.spark.streams.awaitAnyTermination(timeout)
+        """Block until either of the two queries stops, or for ``timeout`` seconds.
+
+        Other streams of the session do not count.  Raises the error of a query that failed.
+        """
+        end = None if timeout is None else time.monotonic() + timeout
+        while self.hot.isActive and self.behavior.isActive:
+            left = 1.0 if end is None else min(1.0, end - time.monotonic())
+            if left <= 0:
+                return
+            self.hot.awaitTermination(left)
+        for q in (self.hot, self.behavior):
+            if q.exception():
+                raise q.exception()
 
     def await_all(self) -> None:
         """Block until both queries end (available-now runs drain the topic and stop)."""

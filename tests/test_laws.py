@@ -152,7 +152,6 @@ def test_warehouse_rerun_gives_the_same_tables(spark, sf001, scratch):
     again = warehouse.run_warehouse_load(spark, raw, f"{scratch}/analytics")
     assert [_sorted_rows(again.detail()), _sorted_rows(again.user_daily()), _sorted_rows(again.category_daily())] == tables
     catalog = AnalyticsCatalog(spark, f"{scratch}/analytics")
-    spark.catalog.recoverPartitions(catalog.table("dwd_user_behavior"))
     assert spark.table(catalog.table("dwd_user_behavior")).count() == len(tables[0])
     assert spark.table(catalog.table("ads_category_daily")).count() == len(tables[2])
 
