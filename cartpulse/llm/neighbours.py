@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cartpulse.llm.common import stored
 
 SAMPLE_ROWS = 20_000
-ROWS_PER_LIST = 1_000
+LISTS_PER_ROOT = 0.1  # lists for each square root of the number of vectors
 PROBE_SHARE = 0.65
 MIN_PROBES = 12
 PIECE_ROWS = 4_000
@@ -100,7 +100,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
 
     rng = np.random.default_rng(seed)
     known = np.unique(lifted(_matrix(sample["vector"])), axis=0)
-    lists = int(min(len(known), max(1, total // ROWS_PER_LIST), 4096))
+    lists = int(min(len(known), max(1, round(LISTS_PER_ROOT * math.sqrt(total))), 4096))
     centres = _centres(known, lists, rng)
     rotation = np.linalg.qr(rng.normal(size=(known.shape[1],) * 2))[0]
     lengths = (centres**2).sum(axis=1)
