@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 0
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 600_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 # A single space between two visible characters always begins a new word for a byte-level vocabulary.
@@ -41,6 +41,14 @@ class WordCache:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, int] = {}
 
+    @classmethod
+    def of_worker(cls, vocabulary: str) -> WordCache:
+        """This Python worker's cache, kept from one task to the next."""
+        held = getattr(cls, "held", None)
+        if held is None or held[0] != vocabulary:
+            held = cls.held = vocabulary, cls(vocabulary)
+        return held[1]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by ``END_ID``, and the number of ids per text."""
         known = self.known
@@ -83,7 +91,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, before = WordCache(vocabulary), 0
+        cache, before = WordCache.of_worker(vocabulary), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
