@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cartpulse.llm import (
@@ -205,6 +206,17 @@ def test_url_rules(spark):
     assert got == {i: u[1:] for i, u in urls.items()}
 
 
+def test_line_fingerprints_match_a_plain_count(spark):
+    rng = random.Random(12)
+    lines = {i: _text(rng, n) for i, n in enumerate((1, 2, 126, 127, 128, 300, 2000))}
+    table = spark.createDataFrame([*lines.items()] * 5, "key long, normal string")  # copies must not change the result
+    got = {r.key: r.bits for r in line_dedup.fingerprints(table).collect()}
+    for i, line in lines.items():
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in line.split()]
+        bits = sum(1 << at for at in range(64) if 2 * sum(h >> at & 1 for h in hashes) > len(hashes))
+        assert got[i] % (1 << 64) == bits
+
+
 def test_repeated_lines(spark):
     rng = random.Random(6)
     line = _text(rng, 60)
