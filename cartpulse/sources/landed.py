@@ -38,9 +38,9 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         .drop("_n")
     )
-    # One row per input split (input size / split size rows): broadcasting it lets every
-    # task number its own lines with no shuffle of the lines themselves.
-    numbered = lines.join(F.broadcast(splits), ["file_path", "_block"])
+    # One row per input split, so the table grows with the input: Spark broadcasts it while its
+    # measured size is small, which saves shuffling the lines, and joins by shuffle beyond that.
+    numbered = lines.join(splits, ["file_path", "_block"])
     return numbered.select(
         "file_path",
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),

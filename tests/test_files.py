@@ -36,12 +36,19 @@ def test_read_landed_files_numbers_lines_per_file(spark, data_root, scratch):
     folder = f"{scratch}/landed"
     names = _land(spark, data_dir, folder)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         got = read_landed_files(spark, folder).withColumn("name", F.element_at(F.split("file_path", "/"), -1))
         mapped = [(names[r.name], r.line_no, r.line) for r in got.collect()]
+        for name in thresholds:  # as if there were too many splits to broadcast
+            spark.conf.set(name, "-1")
+        shuffled = read_landed_files(spark, folder).withColumn("name", F.element_at(F.split("file_path", "/"), -1))
+        assert sorted((names[r.name], r.line_no, r.line) for r in shuffled.collect()) == sorted(mapped)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        for name in thresholds:
+            spark.conf.unset(name)
     # The text reader drops a byte-order mark at the start of a file; it is encoding, not content.
     want = [(r.file_path, r.line_no, r.line.lstrip("\ufeff") if r.line_no == 1 else r.line)
             for r in read_table(spark, data_dir, "landed_lines").collect()]
