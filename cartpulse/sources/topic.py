@@ -17,6 +17,10 @@ from cartpulse.schema import EVENT_FIELDS, TOPIC_SCHEMA
 
 TOPIC_COLUMNS = ("topic", "kpartition", "msg_offset", "broker_ts", "value")
 
+# A backlog is worked off in micro-batches of at most this size; nothing is skipped.
+OFFSETS_PER_TRIGGER = 5_000_000
+FILES_PER_TRIGGER = 1_000
+
 
 def topic_stream(
     spark: SparkSession,
@@ -35,7 +39,8 @@ def topic_stream(
     dumps (Parquet files with the same five columns) as a file stream, a stand-in for
     the broker in tests and backfills: ``path`` is a folder or a glob (Spark's file
     stream cannot take a single file's plain path), ``file_name`` an optional file-name
-    pattern, and ``max_per_trigger`` caps the files per micro-batch.
+    pattern, and ``max_per_trigger`` caps the files per micro-batch.  Without
+    ``max_per_trigger``, ``OFFSETS_PER_TRIGGER`` or ``FILES_PER_TRIGGER`` holds.
     """
     if servers:
         reader = (
@@ -44,8 +49,7 @@ def topic_stream(
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
         )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        reader = reader.option("maxOffsetsPerTrigger", max_per_trigger or OFFSETS_PER_TRIGGER)
         return reader.load().select(
             "topic",
             F.col("partition").alias("kpartition"),
@@ -58,9 +62,7 @@ def topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", max_per_trigger or FILES_PER_TRIGGER).parquet(path)
 
 
 def payload_text(value: Column | str = "value") -> Column:
