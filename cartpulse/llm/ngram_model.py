@@ -3,8 +3,8 @@
 Level 1 holds the words, ordered by hash; a word's id is its place.  Every further level
 holds the successors of the level before: for each context a run of word ids in ascending
 order, found through Elias-Fano coded pointers and searched within the run, and for each
-n-gram its discounted probability in eight bits.  N-grams seen once are left out and their
-share goes to the shorter context.
+n-gram its discounted probability in eight bits.  Every n-gram of the training texts is
+held; what the discounts leave over goes to the shorter context.
 
 All levels are written to the shared folder by Spark, copied once to every machine as task
 files and memory-mapped there, so their size is bounded by local disks, not by the memory
@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import fcntl
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,10 @@ from pyspark.sql import functions as F
 from cartpulse.llm.common import stored
 
 DISCOUNT = 0.75
-LEAST_COUNT = 2
-LEAST_GAIN = 2.0
 SLICE = 1_500
 MERGE_KEYS = 6_000_000
-LOG_STEP = 8 / 255  # eight-bit codes cover probabilities from 1 down to 1e-8
+LOG_STEP = 8 / 255  # eight-bit codes cover probabilities from 1 down to 1e-8; the last one stands for all below
+CHANCES = np.append(10.0 ** (-LOG_STEP * np.arange(255)), 0.0)
 END = b""
 
 
@@ -86,34 +86,41 @@ def publish(df: DataFrame, **numbers: int) -> Files:
     return Files(sorted(os.path.basename(path) for path in paths), numbers)
 
 
-def _mapped(files: Files, build) -> list[np.ndarray]:
-    """The arrays that ``build`` makes of the files' rows, made once per machine and memory-mapped."""
+def _mapped(files: Files, build: Callable) -> list[np.ndarray]:
+    """The arrays that ``build(paths, create)`` fills from the level's files, made once per machine and memory-mapped.
+
+    ``create(size, kind)`` gives the next array, on disk from the start.
+    """
     folder = SparkFiles.getRootDirectory()
-    base = os.path.join(folder, f"level-{files.names[0]}") if files.names else None
-    if base is None:
-        return build([])
+    if not files.names:
+        arrays: list[np.ndarray] = []
+        build([], lambda size, kind: arrays.append(np.zeros(size, kind)) or arrays[-1])
+        return arrays
+    base = os.path.join(folder, f"level-{files.names[0]}")
     with open(f"{base}.lock", "w") as lock:
         fcntl.flock(lock, fcntl.LOCK_EX)
         if not os.path.exists(f"{base}.done"):
-            arrays = build([pq.read_table(os.path.join(folder, name)) for name in files.names])
-            for i, array in enumerate(arrays):
-                np.save(f"{base}.{i}.npy", array)
+            places = count()
+            create = lambda size, kind: np.lib.format.open_memmap(f"{base}.{next(places)}.npy", "w+", kind, (size,))
+            build([os.path.join(folder, name) for name in files.names], create)
             with open(f"{base}.done", "w") as done:
-                done.write(str(len(arrays)))
+                done.write(str(next(places)))
         with open(f"{base}.done") as done:
-            count = int(done.read())
-    return [np.load(f"{base}.{i}.npy", mmap_mode="r") for i in range(count)]
+            made = int(done.read())
+    return [np.load(f"{base}.{i}.npy", mmap_mode="r") for i in range(made)]
 
 
 class Words:
     """Level 1: word hashes in order and how often each word was seen."""
 
     def __init__(self, files: Files):
-        def build(tables: list[pa.Table]) -> list[np.ndarray]:
+        def build(paths: list[str], create: Callable) -> None:
+            tables = [pq.read_table(path) for path in paths]
             keys = np.concatenate([np.zeros(0, np.int64), *[t["key"].to_numpy() for t in tables]]).view(np.uint64)
             counts = np.concatenate([np.zeros(0, np.int64), *[t["seen"].to_numpy() for t in tables]])
             order = np.argsort(keys)
-            return [keys[order], counts[order]]
+            create(len(keys), np.uint64)[:] = keys[order]
+            create(len(keys), np.int64)[:] = counts[order]
 
         self.keys, self.counts = _mapped(files, build)
         self.total, self.size = files.numbers["total"], len(self.keys)
@@ -137,22 +144,33 @@ class Successors:
     """One further level: the words that follow each node of the level before."""
 
     def __init__(self, files: Files):
-        contexts, words = files.numbers["contexts"], files.numbers["words"]
-
-        def build(tables: list[pa.Table]) -> list[np.ndarray]:
-            rows = sorted((r for t in tables for r in t.to_pylist()), key=lambda r: r["shard"])
-            keys = np.concatenate([np.zeros(0, np.uint64), *[_unpack(r["keys"]) for r in rows]])
-            counts = np.concatenate([np.zeros(0, np.uint64), *[_unpack(r["counts"], False) for r in rows]]).astype(np.int64)
-            shares = np.frombuffer(b"".join(r["shares"] for r in rows), np.uint8)
-            context = (keys // np.uint64(words)).astype(np.int64)
-            held = np.bincount(context, minlength=contexts)
-            pointers = EliasFano.encode(np.concatenate([[0], np.cumsum(held)]))
-            kept = np.clip(1 - np.bincount(context, 10.0 ** (-LOG_STEP * shares), minlength=contexts), 1e-4, 1)
-            backoff = np.round(-np.log10(kept) / LOG_STEP).astype(np.uint8)
-            successors = (keys % np.uint64(words)).astype(np.uint32)
-            return [pointers.ones, pointers.ranks, pointers.low, np.array([pointers.low_bits]), successors, shares, backoff, counts]
-
-        ones, ranks, low, low_bits, self.words, self.shares, self.backoffs, self.counts = _mapped(files, build)
+        contexts, words, width = (files.numbers[x] for x in ("contexts", "words", "width"))
+
+        def build(paths: list[str], create: Callable) -> None:
+            """Places each range of contexts where the ranges before it end, holding one range at a time."""
+            parts = [pq.ParquetFile(path) for path in paths]
+            held = {r["shard"]: r["held"] for part in parts for r in part.read(["shard", "held"]).to_pylist()}
+            starts = dict(zip(sorted(held), np.cumsum([0, *(held[x] for x in sorted(held))]).tolist()))
+            size, counted = sum(held.values()), all("counts" in part.schema_arrow.names for part in parts)
+            successors, shares, backoffs = create(size, np.uint32), create(size, np.uint8), create(contexts, np.uint8)
+            counts = create(size * counted, np.min_scalar_type(files.numbers["total"]))
+            ends = np.zeros(contexts + 1, np.int64)
+            for row in (r for part in parts for batch in part.iter_batches(1) for r in batch.to_pylist()):
+                first, at = row["shard"] * width, slice(starts[row["shard"]], starts[row["shard"]] + row["held"])
+                last = min(first + width, contexts)
+                keys, codes = _unpack(row["keys"]), np.frombuffer(row["shares"], np.uint8)
+                context = (keys // np.uint64(words)).astype(np.int64) - first
+                ends[first + 1 : last + 1] = np.bincount(context, minlength=last - first)
+                kept = np.clip(1 - np.bincount(context, CHANCES[codes], minlength=last - first), 1e-4, 1)
+                backoffs[first:last] = np.round(-np.log10(kept) / LOG_STEP)
+                successors[at], shares[at] = keys % np.uint64(words), codes
+                if counted:
+                    counts[at] = _unpack(row["counts"], False)
+            pointers = EliasFano.encode(np.cumsum(ends, out=ends))
+            for array in (pointers.ones, pointers.ranks, pointers.low, np.array([pointers.low_bits])):
+                create(len(array), array.dtype)[:] = array
+
+        self.words, self.shares, self.backoffs, self.counts, ones, ranks, low, low_bits = _mapped(files, build)
         self.pointers = EliasFano(ones, ranks, low, int(low_bits[0]))
         self.size = len(self.words)
 
@@ -181,9 +199,9 @@ class Successors:
         """Probability after ``context``: the n-gram's discounted share plus the shorter context's part."""
         known = context >= 0
         out = shorter.copy()
-        out[known] *= 10.0 ** (-LOG_STEP * self.backoffs[context[known]])
+        out[known] *= CHANCES[self.backoffs[context[known]]]
         held = node >= 0
-        out[held] += 10.0 ** (-LOG_STEP * self.shares[node[held]])
+        out[held] += CHANCES[self.shares[node[held]]]
         return out
 
 
@@ -284,15 +302,14 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
 
 
-def next_level(texts: DataFrame, words: Files, levels: list[Files], size: int, contexts: int) -> DataFrame:
-    """Packed successors of all nodes of the deepest level: one row per range of contexts.
+def next_level(texts: DataFrame, words: Files, levels: list[Files], size: int, contexts: int, width: int) -> DataFrame:
+    """Packed successors of all nodes of the deepest level: one row per range of ``width`` contexts.
 
     Every task counts its own n-grams first and sends each range's keys once.
     """
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = -(-contexts // shards)
+    shards = -(-contexts // width)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = NgramModel(words, levels), KeyCounts()
         for batch in batches:
             for hashes, places, sizes in _tokens(batch.column(0)):
@@ -313,18 +330,14 @@ def next_level(texts: DataFrame, words: Files, levels: list[Files], size: int, c
     def merge(table: pa.Table) -> pa.Table:
         model = NgramModel(words, levels)
         keys, seen = _merged([_unpack(x.as_py()) for x in table["keys"]], [_unpack(x.as_py(), False).astype(np.int64) for x in table["counts"]])
-        keys, seen = keys[seen >= LEAST_COUNT], seen[seen >= LEAST_COUNT]
         above = model.levels[-1].counts if levels else model.words.counts
-        expected = model.words.probability((keys % np.uint64(size)).astype(np.int64))
-        share = (seen - DISCOUNT) / above[(keys // np.uint64(size)).astype(np.int64)] - expected
-        kept = share > LEAST_GAIN * expected
-        keys, seen, share = keys[kept], seen[kept], share[kept]
+        share = (seen - DISCOUNT) / above[(keys // np.uint64(size)).astype(np.int64)]
         codes = np.clip(np.ceil(-np.log10(share) / LOG_STEP), 0, 255).astype(np.uint8)
         row = [table["shard"][0].as_py()], [_pack(keys)], [_pack(seen, False)], [codes.tobytes()], [len(keys)]
         kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
         return pa.table([pa.array(c, t) for c, t in zip(row, kinds)], ["shard", "keys", "counts", "shares", "held"])
 
-    packed = texts.mapInArrow(count, "shard int, keys binary, counts binary")
+    packed = texts.mapInArrow(packed_counts, "shard int, keys binary, counts binary")
     return packed.groupBy("shard").applyInArrow(merge, "shard int, keys binary, counts binary, shares binary, held long")
 
 
@@ -336,11 +349,14 @@ def train(texts: DataFrame, order: int = 3) -> tuple[Files, list[Files]]:
     counts = stored(count_words(texts), "ngram-words")
     size, total = counts.agg(F.count("*"), F.coalesce(F.sum("seen"), F.lit(0))).first()
     words, levels, contexts = publish(counts.coalesce(8), total=total), [], size
-    for _ in range(order - 1):
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for left in reversed(range(order - 1)):
         if not contexts:
             break
-        level = stored(next_level(texts, words, levels, size, contexts), "ngram-level")
-        levels.append(publish(level.coalesce(8), contexts=contexts, words=size))
+        width = -(-contexts // shards)
+        level = stored(next_level(texts, words, levels, size, contexts, width), "ngram-level")
+        needed = level if left else level.drop("counts")  # only a further level is counted against them
+        levels.append(publish(needed.coalesce(8), contexts=contexts, words=size, width=width, total=total))
         contexts = level.agg(F.sum("held")).first()[0] or 0
     return words, levels
 

@@ -103,6 +103,32 @@ def test_model_scores(spark, texts):
     assert got[61].score > got[61].base_score  # a copy of a text that was learned from
 
 
+def test_text_seen_once_is_remembered(spark):
+    rng = random.Random(15)
+    texts = {i: _text(rng, 40) for i in range(30)} | {30: None}
+    docs = _docs(spark, texts)
+    got = {r.doc_id: r.score for r in ngram_model.score(docs, *ngram_model.train(docs.select(F.col("text").cast("binary")))).collect()}
+    tokens = {i: [b"", *(t or "").encode().split(), b""] for i, t in texts.items()}
+    singles = Counter(w for t in tokens.values() for w in t[1:])
+    counts = [Counter(tuple(t[i : i + n]) for t in tokens.values() for i in range(len(t) - n + 1)) for n in (2, 3)]
+    sums = [Counter(), Counter()]
+    different = [Counter(), Counter()]
+    for held, total, kinds in zip(counts, sums, different):
+        for gram, n in held.items():
+            total[gram[:-1]] += n
+            kinds[gram[:-1]] += 1
+    for i, t in tokens.items():
+        expected = 0.0
+        for at in range(1, len(t)):
+            chance = (singles[t[at]] + 1) / (sum(singles.values()) + len(singles) + 1)
+            for n in range(min(at, 2)):
+                context = tuple(t[at - n - 1 : at])
+                above = singles[context[0]] if n == 0 else counts[0][context]
+                chance = (max(counts[n][(*context, t[at])] - 0.75, 0) + 0.75 * different[n][context] * chance) / above
+            expected += math.log10(chance)
+        assert abs(got[i] - expected) <= 0.03 * (len(t) - 1)  # shares are held in steps of 0.03
+
+
 def test_coded_pointers_are_exact():
     for top in (0, 5, 900, 10**7):
         values = np.sort(np.random.default_rng(top).integers(0, top + 1, 500))
