@@ -10,6 +10,7 @@ answer both reappear in the passage.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,12 +26,12 @@ ANSWER_SHARE = 4
 ITEMS_PER_PASS = 20_000
 K1, B = 1.2, 0.75
 BLOCK = 32
-_EDGES = b".,;:!?\"'()[]"
+_SIGNS = re.compile(r"[^\w ]|_")
 
 
 def normal_words(text: bytes) -> list[bytes]:
-    """Lower-cased words (A-Z) without punctuation at their ends."""
-    return [w for w in (x.strip(_EDGES) for x in text.lower().split()) if w]
+    """Lower-cased runs of letters and digits: whatever signs touch a word, it stays the same word."""
+    return _SIGNS.sub(" ", text.decode(errors="replace").lower()).encode().split()
 
 
 @dataclass

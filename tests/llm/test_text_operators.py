@@ -147,6 +147,16 @@ def test_leaked_items_are_found(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(leaky) - {80, 81} and kept.columns == _docs(spark, leaky).columns
 
 
+def test_items_are_found_between_junk_signs():
+    rng = random.Random(16)
+    items = {i: _text(rng, 20) for i in range(5)}
+    index = decontamination.ItemIndex([(i, f"{t}.".encode()) for i, t in items.items()])
+    for before, after in (("*** ", ".%%% "), ("%%%", ".***"), ("\u201c", "\u201d \u2014"), ("x_", "_x"), ("a/", "\u00a0b")):
+        for i, item in items.items():
+            text = f"{_text(rng, 30)} {before}{item}{after}{_text(rng, 30)}"
+            assert [x.item for x in index.leaks(text.encode())] == [i]
+
+
 def test_pruned_search_finds_all_items_above_the_threshold():
     rng = random.Random(4)
     items = [(i, " ".join(rng.choice(WORDS[:20]) for _ in range(8)).encode()) for i in range(300)]
