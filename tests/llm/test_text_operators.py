@@ -242,15 +242,54 @@ def test_url_rules(spark):
     assert got == {i: u[1:] for i, u in urls.items()}
 
 
-def test_line_fingerprints_match_a_plain_count(spark):
+def test_line_signatures_match_plain_minima(spark):
     rng = random.Random(12)
-    lines = {i: _text(rng, n) for i, n in enumerate((1, 2, 126, 127, 128, 300, 2000))}
+    lines = {i: _text(rng, n) for i, n in enumerate((1, 2, 12, 60, 300, 2000))}
     table = spark.createDataFrame([*lines.items()] * 5, "key long, normal string")  # copies must not change the result
-    got = {r.key: r.bits for r in line_dedup.fingerprints(table).collect()}
+    got = {}
+    for r in line_dedup.signatures(table).collect():
+        got.setdefault(r.key, []).append(r.cells)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    chained = lambda values, seed=42: chained(values[1:], xxhash.xxh64_intdigest(values[0], seed)) if values else seed
     for i, line in lines.items():
-        hashes = [xxhash.xxh64_intdigest(w, 42) for w in line.split()]
-        bits = sum(1 << at for at in range(64) if 2 * sum(h >> at & 1 for h in hashes) > len(hashes))
-        assert got[i] % (1 << 64) == bits
+        words, padded, expected = line.split(), f" {line} ", []
+        for kind, (n, low, high) in enumerate(line_dedup.PIECES):
+            if low <= len(line) <= high:
+                pieces = [[padded[j : j + n]] for j in range(max(1, len(padded) - n + 1))] if n else [words[j : j + 2] for j in range(len(words))]
+                hashes = {chained(x) for x in pieces}
+                least = [min(signed((h << by | h >> (64 - by)) % (1 << 64)) for h in hashes) for by in range(60)]
+                expected.append((kind, least))
+        assert len(got[i]) == len(expected)
+        table = spark.createDataFrame([(k, b, *least[b::20]) for k, least in expected for b in range(20)], "k int, b int, x long, y long, z long")
+        assert {c for cells in got[i] for c in cells} == {r[0] for r in table.select(F.xxhash64("k", "b", "x", "y", "z")).collect()}
+
+
+def test_changed_lines_match_edit_similarity(spark):
+    rng = random.Random(17)
+    lines = []
+    for words in (2, 5, 8, 12, 14, 20, 40, 40, 80) * 4:
+        line = _text(rng, words)
+        at = rng.randrange(len(line))
+        other = line.split()
+        other[rng.randrange(words)] = rng.choice(WORDS)
+        lines += [line, line[:at] + "z" + line[at + 1 :], " ".join(other)]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longest = max(len(a), len(b))
+            if group[i] != group[j] and min(len(a), len(b)) >= 0.8 * longest and distance(a, b) <= int(longest * 0.2 + 1e-9):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    repeats = line_dedup.repeated_lines(_docs(spark, dict(enumerate(lines)))).collect()
+    assert {r.doc_id: r.kept_doc_id for r in repeats} == {i: g for i, g in enumerate(group) if g != i}
 
 
 def test_repeated_lines(spark):
