@@ -298,9 +298,15 @@ def test_repeated_lines(spark):
     near = line + " end"
     texts = {1: f"{line}\nown words here", 2: f"{_text(rng, 50)}\n{line.upper()}!", 3: near, 4: None, 5: "", 6: "12\n12"}
     repeats = line_dedup.repeated_lines(_docs(spark, texts))
-    assert {tuple(r) for r in repeats.collect()} == {(2, 1, 1, 0), (3, 0, 1, 0)}
+    assert {tuple(r) for r in repeats.collect()} == {(2, 1, 1, 0), (3, 0, 1, 0), (6, 1, 6, 0)}
     left = {r.doc_id: r.text for r in line_dedup.drop_lines(_docs(spark, texts), repeats).collect()}
-    assert left == texts | {2: texts[2].split("\n")[0], 3: ""}
+    assert left == texts | {2: texts[2].split("\n")[0], 3: "", 6: "12"}
+
+
+def test_numbers_and_separators_count_in_lines(spark):
+    texts = {1: "Total 1500 euro\n* * *\n \t\n2024-01-31", 2: "Total 9786 euro\n * * *\r\n\n2024-01-31\n57,80", 3: "total: 1500 EURO\n=====\n13,46"}
+    repeats = line_dedup.repeated_lines(_docs(spark, texts))
+    assert {tuple(r) for r in repeats.collect()} == {(2, 1, 1, 1), (2, 3, 1, 3), (3, 0, 1, 0)}
 
 
 def test_quality_learns_the_labels(spark, sf001):
