@@ -22,10 +22,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups.near_duplicates(docs)
-    repeats = stored(groups.where("doc_id <> component_id").select("doc_id"), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti")
+    """Keep exactly one row of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id come last; among equal ids the smallest hash of the text decides,
+    then the order of the rows.
+    """
+    rows = stored(docs.withColumn("dedup_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups.near_duplicates(rows.select(F.col("dedup_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "dedup_row")
+    ranked = rows.select("dedup_row", order.alias("place")).join(groups.select(F.col("doc_id").alias("dedup_row"), "component_id"), "dedup_row")
+    kept = ranked.groupBy("component_id").agg(F.min("place").alias("first")).select("first.dedup_row")
+    return rows.join(stored(kept, "kept-documents"), "dedup_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartpulse.llm import (
     decontamination,
     line_dedup,
@@ -74,6 +75,16 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert label[60] == label[61] == 0 and bits[64] == bits[65] == bits[66] == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(18)
+    a, b, c, d = (_text(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, a), (4, b), (4, b), (None, b), (7, b), (5, c), (5, d), (3, d), (None, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", None, "x", 1) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, a), (4, b), (5, c), (3, d), (9, "")])
+    assert kept.columns == docs.columns
+
+
 def test_tokens_round_trip(spark, texts, scratch):
     from tokenizers import Tokenizer
 
