@@ -23,9 +23,9 @@ MARGINS = ("source", "lang", "topic")
 TOPICS = 8
 SLOTS = 32
 TEMPER = 0.7
-ROUNDS = 8
+ROUNDS = 10
 KEEP = 0.5
-TOLERANCE = 0.02
+TOLERANCE = 0.01
 
 
 def _letter_profile(text: bytes) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 PASSAGE_WORDS = 100
 MAX_TRAINING_DOCS = 4000
 HIDDEN = 12
-STEPS = 250
+STEPS = 400
 
 _UPPER, _LOWER, _DIGITS = (x.encode() for x in (string.ascii_uppercase, string.ascii_lowercase, string.digits))
 _STOPS, _SIGNS = b".,;:'\"?-()", b"".join(bytes([x]) for x in string.punctuation.encode() if x not in b".,;:'\"?-()")

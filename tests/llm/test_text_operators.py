@@ -193,6 +193,18 @@ def test_mixture_reaches_its_targets(spark):
             assert math.isclose(sum(r.rate * r.tokens for r in rows if r[name] == value) / kept, share, rel_tol=0.05)
 
 
+def test_slowly_settling_mixture_is_fitted_to_a_hundredth(spark):
+    cells = [(s, x, t, 1000 if (s, x, t) in (("a", "en", 0), ("b", "de", 1)) else 100) for s in "ab" for x in ("en", "de") for t in (0, 1)]
+    table = spark.createDataFrame(cells, "source string, lang string, topic int, tokens long")
+    shares = {"source": {"a": 0.6, "b": 0.4}, "lang": {"en": 0.5, "de": 0.5}, "topic": {0: 0.5, 1: 0.5}}
+    targets = {n: spark.createDataFrame([*x.items()], f"{n} {'int' if n == 'topic' else 'string'}, share double") for n, x in shares.items()}
+    rows = mixing.rake(table, targets).collect()
+    budget = 0.5 * sum(r.tokens for r in rows)
+    for name, wanted in shares.items():
+        for value, share in wanted.items():
+            assert math.isclose(sum(r.rate * r.tokens for r in rows if r[name] == value), share * budget, rel_tol=0.01)
+
+
 def test_shards_are_even_and_keep_copies_together(spark, texts):
     rows = shards.assign_shards(_docs(spark, texts | {i: f"{texts[i % 50]} {i}" for i in range(100, 400)} | {68: "x"}), 4).collect()
     size, slots, homes = Counter(), {}, {}
