@@ -25,6 +25,10 @@ UNICODE_WHITE_SPACE = (
 # engine matches iteratively; an alternation inside the repetition would recurse once
 # per character and overflow the stack on long fields.
 _CSV_FIELD = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+# The same for replaying a line, where an unclosed quote runs to the end of the line; then a
+# quoted field's text between its quotes and the text after them.
+_REPLAYED_FIELD = r',("[^"]*(?:""[^"]*)*(?:"[^,]*|\z)|[^",][^,]*|)'
+_QUOTED_START = r'(?s)^"([^"]*(?:""[^"]*)*)(?:"(.*))?\z'
 _WHOLLY_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
 
 # Number grammars; \z is the very end of the text (Java's $ would also match before a
@@ -74,6 +78,28 @@ def csv_fields(line: Column | str) -> Column:
     )
 
 
+def unquoted_line(line: Column | str) -> Column:
+    """A CSV line with its fields joined again by commas and no quoting.
+
+    A double quote that opens a field quotes up to the next single one, or to the end of
+    the line; both go, ``""`` between them stands for one, and text after the closing
+    quote stays (``"ab"c`` gives ``abc``).  Quotes elsewhere are ordinary text.
+    """
+    line = _col(line)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_REPLAYED_FIELD), 1)
+    plain = F.transform(
+        fields,
+        lambda x: F.when(
+            x.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(x, _QUOTED_START, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(x, _QUOTED_START, 2),
+            ),
+        ).otherwise(x),
+    )
+    return F.when(F.instr(line, '"') == 0, line).otherwise(F.array_join(plain, ","))
+
+
 def csv_field_count(line: Column | str) -> Column:
     """Number of CSV fields of a line: 0 for a blank line; a quoted comma does not split."""
     return F.size(csv_fields(line))

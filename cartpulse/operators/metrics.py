@@ -30,21 +30,25 @@ def _windowed(time_col: str, duration: str) -> Column:
     return F.window(time_col, duration).alias("_w")
 
 
-def hot_items(events: DataFrame, time_col: str, duration: str = "5 minutes", item_col: str = "item_id") -> DataFrame:
+def hot_items(
+    events: DataFrame, time_col: str, duration: str = "5 minutes", item_col: str = "item_id", counted: bool = False
+) -> DataFrame:
     """Sum of hot scores per window and item; NULL when every score in the group is NULL.
 
     Zero scores and purchases count; nothing is ranked.  The item id is grouped exactly
-    as given (NULL is a group of its own).
+    as given (NULL is a group of its own).  ``counted`` adds ``n_records``, the number of
+    records in the group.
     """
     scored = events.select(time_col, item_col, hot_score().alias("_score"))
     agg = scored.groupBy(_windowed(time_col, duration), item_col).agg(
-        F.sum("_score").alias("total_hot_score")
+        F.sum("_score").alias("total_hot_score"), *([F.count(F.lit(1)).alias("n_records")] if counted else [])
     )
     return agg.select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         F.col(item_col).alias("item_id"),
         "total_hot_score",
+        *(["n_records"] if counted else []),
     )
 
 

@@ -14,7 +14,7 @@ from cartpulse.plans.catalog import AnalyticsCatalog
 from cartpulse.plans.sqlparts import csv_list, strip
 from cartpulse.session import lasting_folder, read_table, run_folder
 from cartpulse.schema import MIN_DIMENSION_FIELDS
-from cartpulse.sinks.writers import refresh_table, write_counted, write_table
+from cartpulse.sinks.writers import write_counted, write_table
 from cartpulse.sources.landed import parsed_lines
 
 log = logging.getLogger(__name__)
@@ -91,9 +91,7 @@ def build_item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "item_dimension")
     load_dimension(_parsed(spark, data_dir), f"{run}/item_categories", report_dir=f"{run}/reports")
     catalog = AnalyticsCatalog(spark, lasting_folder(spark, data_dir))
-    catalog.create_all()
-    refresh_table(spark.read.parquet(f"{run}/item_categories"), catalog.table("item_categories"))
-    return spark.table(catalog.table("item_categories"))
+    return catalog.replace("item_categories", spark.read.parquet(f"{run}/item_categories"))
 
 
 def _stored_dimension(spark: SparkSession, pairs: DataFrame, order: list[str]) -> DataFrame:

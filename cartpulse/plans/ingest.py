@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartpulse.plans.sqlparts import csv_list, decoded_topic, typed
+from cartpulse.plans.sqlparts import decoded_topic, typed
 from cartpulse.session import read_table, run_folder
 from cartpulse.sources.landed import raw_layer, replay_lines
 from cartpulse.sources.topic import decode_events, encode_lines, publish_lines, repeated_payloads
@@ -23,10 +23,15 @@ def encode_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_lines(read_table(spark, data_dir, "behavior_log"), keep=("src_file", "line_no"))
 
 
-REPLAY_LANDED_FILES_SQL = f"""
+REPLAY_LANDED_FILES_SQL = """
+WITH fields AS (
+  SELECT file_path, line_no, regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*(?:"[^,]*|$)|[^",][^,]*|)', 1) AS f
+  FROM landed_lines WHERE line_no > 1)
 SELECT row_number() OVER (ORDER BY file_path, line_no) - 1 AS seq, file_path, line_no,
-       encode(array_to_string({csv_list('line')}, ',')) AS value
-FROM landed_lines WHERE line_no > 1"""
+       encode(array_to_string(list_transform(f, lambda x: CASE WHEN starts_with(x, '"')
+         THEN replace(regexp_extract(x, '^"([^"]*(?:""[^"]*)*)', 1), '""', '"') || regexp_extract(x, '^"[^"]*(?:""[^"]*)*"(.*)$', 1)
+         ELSE x END), ',')) AS value
+FROM fields"""
 
 
 REPLAY_TOPIC = "shop-behavior"

@@ -35,7 +35,8 @@ TOPIC_FILE = "topic_messages.parquet"
 WATERMARK = "1 minute"
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic dump in ``data_dir`` as a stream of messages."""
     # A one-character class turns the table name into a glob that matches only itself,
     # so the stream accepts the table stored as a single file or as a folder of files.
     name = f"{TOPIC_FILE[:-1]}[{TOPIC_FILE[-1]}]"
@@ -64,21 +65,21 @@ STREAM_BEHAVIOR_STATS_10M_SQL = STREAM_FINAL_BEHAVIOR_10M_SQL
 
 def stream_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot-score running totals per 5-minute window of broker time and item, from the stream."""
-    records = decoded_stream(_messages(spark, data_dir))
+    records = decoded_stream(topic_of(spark, data_dir))
     path = _run(spark, hot_products_stream(records), "stream_hot_products")
     return _current(spark, path, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score")
 
 
 def stream_behavior_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts per 5-minute window and behavior type, from the stream."""
-    records = decoded_stream(_messages(spark, data_dir))
+    records = decoded_stream(topic_of(spark, data_dir))
     path = _run(spark, behavior_stats_stream(records), "stream_behavior_stats")
     return _current(spark, path, BEHAVIOR_CHANGELOG_SCHEMA, "behavior_type", "total_count")
 
 
 def stream_behavior_stats_10m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented 10-minute variant of the behavior-count stream, with its own checkpoint."""
-    records = decoded_stream(_messages(spark, data_dir))
+    records = decoded_stream(topic_of(spark, data_dir))
     path = _run(spark, behavior_stats_stream(records, "10 minutes"), "stream_behavior_stats_10m")
     return _current(spark, path, BEHAVIOR_CHANGELOG_SCHEMA, "behavior_type", "total_count")
 
@@ -86,7 +87,7 @@ def stream_behavior_stats_10m(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hot_products_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-item stream with a one-minute event-time watermark: state of closed windows
     is dropped and records arriving after their window closed are ignored."""
-    records = decoded_stream(_messages(spark, data_dir))
+    records = decoded_stream(topic_of(spark, data_dir))
     path = _run(spark, hot_products_stream(records, watermark=WATERMARK), "stream_hot_products_watermarked")
     return _current(spark, path, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score")
 
@@ -96,7 +97,7 @@ def stream_hot_products_processing_time(spark: SparkSession, data_dir: str) -> D
     the time its micro-batch runs, not its broker time, so a backlog lands in the
     windows in which it is processed.  Window bounds depend on the clock; totals per
     item summed over all windows equal those of the broker-time stream."""
-    records = decoded_stream(_messages(spark, data_dir), time_col=None)
+    records = decoded_stream(topic_of(spark, data_dir), time_col=None)
     path = _run(spark, hot_products_stream(records), "stream_hot_products_processing_time")
     return _current(spark, path, HOT_CHANGELOG_SCHEMA, "item_id", "total_hot_score")
 
@@ -109,7 +110,7 @@ def realtime_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     metric ('hot_score' or 'behavior_count'), window bounds, key and total.
     """
     root = run_folder(spark, "realtime_metrics_job")
-    job = start_realtime_job(_messages(spark, data_dir), root, available_now=True)
+    job = start_realtime_job(topic_of(spark, data_dir), root, available_now=True)
     try:
         job.await_all()
     finally:

@@ -4,61 +4,110 @@ creation of the warehouse and serving tables."""
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.functions.text import utc_text
 from cartpulse.operators import audience
 from cartpulse.operators import warehouse as ops
 from cartpulse.plans.catalog import AnalyticsCatalog
 from cartpulse.plans.sqlparts import strip
-from cartpulse.session import lasting_folder, read_table
-from cartpulse.sinks.writers import refresh_table, write_partitions, write_table
-from cartpulse.schema import CATEGORY_DAILY_SCHEMA, DETAIL_SCHEMA, EVENT_COLUMNS, USER_DAILY_SCHEMA
-
-log = logging.getLogger(__name__)
+from cartpulse.schema import ERASED_USERS_SCHEMA, EVENT_COLUMNS
+from cartpulse.session import lasting_folder, read_table, run_folder
 
 RELOAD_DAY = "2025-03-05"
 
 
 class Warehouse:
-    """The warehouse layers stored as columnar files under one root folder."""
+    """The detail layer, both daily summaries and the serving copy of the category summary.
+
+    Every load replaces the landing days it covers in all tables at once and leaves the
+    files of other days alone.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "orc"):
-        self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
-        self.detail_path = f"{self.root}/dwd_user_behavior"
-        self.user_daily_path = f"{self.root}/dws_user_daily"
-        self.category_daily_path = f"{self.root}/ads_category_daily"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.catalog = spark, AnalyticsCatalog(spark, root)
+
+    def _clean(self, raw: DataFrame) -> DataFrame:
+        rows, held = ops.clean_detail(raw), self.catalog.current().get("erased_users")
+        return rows.join(self.catalog.read("erased_users", held), "user_id", "left_anti") if held else rows
+
+    def _covered(self, name: str, days: list[str] | None) -> dict[str, str | None]:
+        """The days a load replaces, each as gone until new rows are found for it."""
+        return dict.fromkeys(self.catalog.current().get(name, {}) if days is None else days)
 
     def load_detail(self, raw: DataFrame, days: list[str] | None = None) -> None:
-        """Clean ``raw`` into the detail layer, replacing only the days it holds.
+        """Clean ``raw`` into the detail layer.
 
-        With ``days``, only raw rows landed on those days are read (the filter reaches
-        the scan) and each of their partitions is replaced, also by nothing if no row of
-        that day is usable any more.
+        Without ``days``, ``raw`` is the whole input and a stored day it no longer has goes.
+        With ``days``, only rows landed on those days are read (the filter reaches the
+        scan); a day without usable rows goes, every other day stays.
+        """
+        raw = raw if days is None else raw.filter(F.col("land_dt").isin(days))
+        rows = self.catalog.write("dwd_user_behavior", self._clean(raw))
+        self.catalog.publish({"dwd_user_behavior": self._covered("dwd_user_behavior", days) | rows})
+
+    def load(self, raw: DataFrame, days: list[str] | None = None) -> None:
+        """``load_detail``, with the summaries and the serving copy of the same days."""
+        raw = raw if days is None else raw.filter(F.col("land_dt").isin(days))
+        self._publish_with_summaries(self.catalog.write("dwd_user_behavior", self._clean(raw)), days)
+
+    def _publish_with_summaries(self, detail: dict[str, str], days: list[str] | None, also: dict | None = None) -> None:
+        """Build the summaries of new detail days and switch all four tables together."""
+        rows = self.catalog.read("dwd_user_behavior", detail)
+        written = {"dwd_user_behavior": detail}
+        # Each summary has one row per key and day, so bringing a day's rows together is cheap
+        # and keeps its files few; adaptive execution splits a large day.
+        written["dws_user_daily"] = self.catalog.write("dws_user_daily", ops.user_daily(rows).hint("rebalance", "dt"))
+        written["ads_category_daily"] = self.catalog.write("ads_category_daily", ops.category_daily(rows).hint("rebalance", "dt"))
+        served = self.catalog.read("ads_category_daily", written["ads_category_daily"])
+        written["category_daily_stats"] = self.catalog.write("category_daily_stats", served)
+        self.catalog.publish({name: self._covered(name, days) | new for name, new in written.items()} | (also or {}))
+
+    def erase_users(self, users: list[str]) -> None:
+        """Remove users from the stored days and keep them out of every later load.
+
+        Ids are compared exactly with the cleaned ``user_id``.  Only days that hold rows of
+        these users are written anew, with their summaries.
         """
-        if days is None:
-            write_partitions(ops.clean_detail(raw), self.detail_path, "dt", self.fmt)
-        for day in days or ():
-            rows = ops.clean_detail(raw.filter(F.col("land_dt") == day)).drop("dt")
-            write_table(rows, f"{self.detail_path}/dt={day}", self.fmt)
+        asked = self.spark.createDataFrame([(u,) for u in users], ERASED_USERS_SCHEMA)
+        erased = self.catalog.read("erased_users").union(asked).distinct()
+        listed = {"erased_users": self.catalog.write("erased_users", erased)}
+        held = self.catalog.current().get("dwd_user_behavior", {})
+        detail = self.catalog.read("dwd_user_behavior", held)
+        days = [r.dt for r in detail.join(asked, "user_id", "left_semi").select("dt").distinct().collect()]
+        if not days:
+            self.catalog.publish(listed)
+            return
+        kept = self.catalog.read("dwd_user_behavior", {d: held[d] for d in days}).join(asked, "user_id", "left_anti")
+        self._publish_with_summaries(self.catalog.write("dwd_user_behavior", kept), days, listed)
 
     def detail(self) -> DataFrame:
         """The detail layer; ``dt`` stays a yyyy-MM-dd string."""
-        return self.spark.read.schema(DETAIL_SCHEMA).format(self.fmt).load(self.detail_path)
-
-    def build_summaries(self) -> None:
-        """Rebuild both daily summaries from the stored detail layer."""
-        detail = self.detail()
-        write_table(ops.user_daily(detail), self.user_daily_path, self.fmt)
-        write_table(ops.category_daily(detail), self.category_daily_path, self.fmt)
+        return self.catalog.read("dwd_user_behavior")
 
     def user_daily(self) -> DataFrame:
-        return self.spark.read.schema(USER_DAILY_SCHEMA).format(self.fmt).load(self.user_daily_path)
+        return self.catalog.read("dws_user_daily")
 
     def category_daily(self) -> DataFrame:
-        return self.spark.read.schema(CATEGORY_DAILY_SCHEMA).format(self.fmt).load(self.category_daily_path)
+        return self.catalog.read("ads_category_daily")
+
+    def rows_per_day(self) -> DataFrame:
+        """Per stored day, the rows of the detail, both summaries and the serving copy, read by table name."""
+        counts = {
+            "detail_rows": "dwd_user_behavior",
+            "user_rows": "dws_user_daily",
+            "category_rows": "ads_category_daily",
+            "served_rows": "category_daily_stats",
+        }
+        parts = [
+            self.spark.table(self.catalog.table(name)).groupBy("dt").agg(F.count("*").alias("n")).select("dt", F.lit(col).alias("col"), "n")
+            for col, name in counts.items()
+        ]
+        per_day = reduce(DataFrame.union, parts).groupBy("dt")
+        return per_day.agg(*[F.coalesce(F.sum(F.when(F.col("col") == c, F.col("n"))), F.lit(0)).alias(c) for c in counts])
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +174,14 @@ def detail_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw layer into the day-partitioned detail layer and return what was stored."""
-    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
+    wh = Warehouse(spark, lasting_folder(spark, data_dir))
     wh.load_detail(_log(spark, data_dir))
     return wh.detail()
 
 
 def reload_detail_day(spark: SparkSession, data_dir: str, day: str = RELOAD_DAY) -> DataFrame:
     """Rerun the detail load for one landing day; only that day's partition is rewritten."""
-    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
+    wh = Warehouse(spark, lasting_folder(spark, data_dir))
     wh.load_detail(_log(spark, data_dir), days=[day])
     return wh.detail().filter(F.col("dt") == day)
 
@@ -140,17 +189,15 @@ def reload_detail_day(spark: SparkSession, data_dir: str, day: str = RELOAD_DAY)
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and load day: views, likes, comments, shares, saves, cart adds, purchases,
     spend.  Stored as a columnar table (replaced on each run) and returned as stored."""
-    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
-    write_table(ops.user_daily(ops.clean_detail(_log(spark, data_dir))), wh.user_daily_path, wh.fmt)
-    return wh.user_daily()
+    summary = ops.user_daily(ops.clean_detail(_log(spark, data_dir)))
+    return AnalyticsCatalog(spark, lasting_folder(spark, data_dir)).replace("dws_user_daily", summary)
 
 
 def category_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day and category: page views, likes and purchases from the cleaned detail.
     Stored as a columnar table (replaced on each run) and returned as stored."""
-    wh = Warehouse(spark, f"{lasting_folder(spark, data_dir)}/warehouse")
-    write_table(ops.category_daily(ops.clean_detail(_log(spark, data_dir))), wh.category_daily_path, wh.fmt)
-    return wh.category_daily()
+    summary = ops.category_daily(ops.clean_detail(_log(spark, data_dir)))
+    return AnalyticsCatalog(spark, lasting_folder(spark, data_dir)).replace("ads_category_daily", summary)
 
 
 def warehouse_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,46 +206,73 @@ def warehouse_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.consistency_check(ops.user_daily(detail), ops.category_daily(detail))
 
 
-def run_warehouse_load(spark: SparkSession, raw: DataFrame, root: str, days: list[str] | None = None) -> Warehouse:
-    """The full warehouse run: tables created if absent, detail loaded, summaries rebuilt.
+def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole warehouse load and return the stored category daily summary."""
+    wh = Warehouse(spark, lasting_folder(spark, data_dir))
+    wh.load(_log(spark, data_dir))
+    return wh.category_daily()
+
+
+NIGHTLY_WAREHOUSE_UPDATE_SQL = f"""
+WITH d AS (SELECT dt, count(*) AS detail_rows FROM {_DETAIL_SQL} GROUP BY dt),
+     u AS (SELECT dt, count(*) AS user_rows FROM {_USER_DAILY_SQL} GROUP BY dt),
+     c AS (SELECT dt, count(*) AS category_rows FROM {_CATEGORY_DAILY_SQL} GROUP BY dt)
+SELECT dt, detail_rows, user_rows, category_rows, category_rows AS served_rows FROM d JOIN u USING (dt) JOIN c USING (dt)"""
+
 
-    Afterwards every table can be read through SQL as well.
+def nightly_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new warehouse as a team would: once with the past, then night by night.
+
+    The newest landing day is loaded twice, as after a failed night.  Returns the rows per
+    day of every table.
     """
-    catalog = AnalyticsCatalog(spark, root)
-    catalog.create_all()
-    wh = Warehouse(spark, f"{root}/warehouse")
-    wh.load_detail(raw, days)
-    wh.build_summaries()
-    spark.catalog.recoverPartitions(catalog.table("dwd_user_behavior"))
-    for name in ("dwd_user_behavior", "dws_user_daily", "ads_category_daily"):
-        spark.catalog.refreshTable(catalog.table(name))
-    return wh
+    raw, wh = _log(spark, data_dir), Warehouse(spark, run_folder(spark, "nightly_warehouse"))
+    days = sorted(r.land_dt for r in raw.select("land_dt").distinct().collect())
+    for run in (days[:-1], days[-1:], days[-1:]):
+        wh.load(raw, run)
+    return wh.rows_per_day()
 
 
-def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole warehouse load and return the stored category daily summary."""
-    wh = run_warehouse_load(spark, _log(spark, data_dir), lasting_folder(spark, data_dir))
+ERASED_USERS = ["U300000003", "U300000010"]
+
+ERASE_USERS_SQL = f"""
+SELECT dt, category, CAST(sum(pv_count) AS BIGINT) AS total_pv, CAST(sum(like_num) AS BIGINT) AS total_likes,
+  count(*) FILTER (WHERE label = 1) AS total_purchase
+FROM {_DETAIL_SQL} WHERE user_id NOT IN ({', '.join(repr(u) for u in ERASED_USERS)}) GROUP BY dt, category"""
+
+
+def erase_users(spark: SparkSession, data_dir: str, users: list[str] | None = None) -> DataFrame:
+    """Load a new warehouse, erase ``users`` from it and return the category daily summary."""
+    wh = Warehouse(spark, run_folder(spark, "erasure"))
+    wh.load(_log(spark, data_dir))
+    wh.erase_users(ERASED_USERS if users is None else users)
     return wh.category_daily()
 
 
 def export_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the category daily summary into the serving store's table, replacing its content."""
-    catalog = AnalyticsCatalog(spark, lasting_folder(spark, data_dir))
-    catalog.create_all()
     summary = ops.category_daily(ops.clean_detail(_log(spark, data_dir)))
-    counts = refresh_table(summary.select("dt", "category", "total_pv", "total_likes", "total_purchase"), catalog.table("category_daily_stats"))
-    log.info("category daily export: %s", counts)
-    return spark.table(catalog.table("category_daily_stats"))
+    return AnalyticsCatalog(spark, lasting_folder(spark, data_dir)).replace("category_daily_stats", summary)
 
 
 def create_analytics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the warehouse and serving databases and their eight tables if absent, then
-    fill the serving tables with the stored results found in ``data_dir`` and list every
-    table with its row count."""
+    """Create the warehouse and serving databases and their eight tables if absent, and list
+    every table with its row count.
+
+    Serving tables that have never held anything start with the stored results found in
+    ``data_dir``; existing content is never changed.
+    """
     catalog = AnalyticsCatalog(spark, lasting_folder(spark, data_dir))
-    catalog.create_all()
-    for name in ("hot_products", "behavior_stats", "item_categories"):
-        refresh_table(read_table(spark, data_dir, name), catalog.table(name))
+    empty = catalog.create_all()
+    day = utc_text("window_start", "yyyy-MM-dd")
+    starts = {
+        "hot_products": lambda rows: rows.withColumns({"n_records": F.lit(0), "dt": day}),
+        "behavior_stats": lambda rows: rows.withColumns({"n_records": F.lit(0), "dt": day}),
+        "item_categories": lambda rows: rows,
+    }
+    first = {n: catalog.write(n, fill(read_table(spark, data_dir, n))) for n, fill in starts.items() if n in empty}
+    if first:
+        catalog.publish(first)
     return catalog.inventory()
 
 

@@ -76,6 +76,8 @@ CATEGORY_DAILY_SCHEMA = T.StructType(
     ]
 )
 
+# Stored streaming totals.  ``n_records`` is the number of messages a total has counted so
+# far; ``dt`` is the UTC day of the window.
 HOT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -84,6 +86,8 @@ HOT_SCHEMA = T.StructType(
         T.StructField("item_id", T.StringType()),
         T.StructField("total_hot_score", T.LongType()),
         T.StructField("created_at", T.TimestampType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("dt", T.StringType()),
     ]
 )
 
@@ -93,8 +97,10 @@ BEHAVIOR_STATS_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
         T.StructField("behavior_type", T.StringType()),
-        T.StructField("total_count", T.IntegerType()),
+        T.StructField("total_count", T.LongType()),
         T.StructField("created_at", T.TimestampType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("dt", T.StringType()),
     ]
 )
 
@@ -102,6 +108,17 @@ ITEM_CATEGORY_SCHEMA = T.StructType(
     [T.StructField("item_id", T.StringType()), T.StructField("category", T.StringType())]
 )
 
+ERASED_USERS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
+
+# The last micro-batch of each stream that the serving tables hold.
+STREAM_PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("reading", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),

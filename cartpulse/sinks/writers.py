@@ -4,8 +4,7 @@
   folder, replacing that folder, so a retried batch is stored once;
   ``append_batch_jdbc`` appends it to a database table instead.
 * ``write_partitions`` replaces only the day partitions present in the data.
-* ``refresh_table`` empties a catalog table, keeps its definition and reloads it,
-  reporting rows read and written; ``refresh_jdbc`` does the same over JDBC.
+* ``refresh_jdbc`` empties a database table, keeps its definition and reloads it.
 """
 
 from __future__ import annotations
@@ -97,22 +96,6 @@ def write_counted(df: DataFrame, path: str, fmt: str = "orc") -> int:
     return int(observed.get["rows"])
 
 
-def refresh_table(df: DataFrame, table: str) -> dict:
-    """Empty catalog table ``table`` (keeping its definition) and load every row of ``df``.
-
-    Rows stream from the executors into the table; nothing is collected.  Returns
-    rows read (observed as they flow into the writer) and rows written (counted in the
-    table afterwards).  A file-based overwrite replaces the files in one commit.
-    """
-    observed = Observation("refresh")
-    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    counted.write.insertInto(table, overwrite=True)
-    rows_read = observed.get["rows"]
-    rows_written = df.sparkSession.table(table).count()
-    log.info("refreshed %s: read %d rows, wrote %d rows", table, rows_read, rows_written)
-    return {"rows_read": rows_read, "rows_written": rows_written}
-
-
 def refresh_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> dict:
     """Reload a JDBC table in place: TRUNCATE keeps its definition, then batched inserts.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartpulse.functions.text import csv_fields, plain_fields
+from cartpulse.functions.text import csv_fields, plain_fields, unquoted_line
 from cartpulse.operators.ordering import with_sequence
 from cartpulse.sources.topic import typed_fields
 
@@ -91,6 +91,6 @@ def replay_lines(lines: DataFrame) -> DataFrame:
     the 0-based position in order of file_path, then line_no.
     """
     messages = data_lines(lines).select(
-        *LINE_KEY, F.encode(F.array_join(csv_fields("line"), ","), "UTF-8").alias("value")
+        *LINE_KEY, F.encode(unquoted_line("line"), "UTF-8").alias("value")
     )
     return with_sequence(messages, list(LINE_KEY), "seq").select("seq", *LINE_KEY, "value")

@@ -39,11 +39,13 @@ def decoded_stream(messages: DataFrame, time_col: str | None = "broker_ts") -> D
     return decode_events(stamped, keep=("event_time",))
 
 
-def hot_products_stream(records: DataFrame, duration: str = "5 minutes", watermark: str | None = None) -> DataFrame:
-    """Running hot-score totals per window and item."""
+def hot_products_stream(
+    records: DataFrame, duration: str = "5 minutes", watermark: str | None = None, counted: bool = False
+) -> DataFrame:
+    """Running hot-score totals per window and item, with ``counted`` also the records in each."""
     if watermark:
         records = records.withWatermark("event_time", watermark)
-    return hot_items(records, "event_time", duration)
+    return hot_items(records, "event_time", duration, counted=counted)
 
 
 def behavior_stats_stream(records: DataFrame, duration: str = "5 minutes", watermark: str | None = None) -> DataFrame:

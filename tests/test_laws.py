@@ -34,11 +34,15 @@ def test_reload_day_is_idempotent_and_local(spark, sf001, scratch):
 
     wh = warehouse.Warehouse(spark, f"{scratch}/wh")
     wh.load_detail(raw)
-    before = {p: m for p, m in _files(wh.detail_path).items() if "dt=2025-03-05" not in p}
+
+    def other_days():
+        folders = wh.catalog.current()["dwd_user_behavior"]
+        return {p: m for day, folder in folders.items() if day != "2025-03-05" for p, m in _files(folder).items()}
+
+    before = other_days()
     wh.load_detail(raw, days=["2025-03-05"])
     wh.load_detail(raw, days=["2025-03-05"])
-    after = {p: m for p, m in _files(wh.detail_path).items() if "dt=2025-03-05" not in p}
-    assert before == after
+    assert before == other_days() and before
     assert _sorted_rows(wh.detail()) == expected
 
 
@@ -119,22 +123,21 @@ def test_approx_summary_is_close(spark, sf001):
 
 def test_export_replaces_the_serving_table(spark, sf001, scratch):
     from cartpulse.operators import warehouse as ops
-    from cartpulse.sinks.writers import refresh_table
 
     catalog = AnalyticsCatalog(spark, f"{scratch}/analytics")
-    catalog.create_all()
-    catalog.create_all()
     summary = ops.category_daily(ops.clean_detail(read_table(spark, sf001, "behavior_log")))
-    first = refresh_table(summary, catalog.table("category_daily_stats"))
-    second = refresh_table(summary, catalog.table("category_daily_stats"))
-    assert first["rows_read"] == first["rows_written"] == second["rows_written"] == summary.count()
-    assert _sorted_rows(spark.table(catalog.table("category_daily_stats"))) == _sorted_rows(summary)
+    first = catalog.replace("category_daily_stats", summary)
+    second = catalog.replace("category_daily_stats", summary.limit(3))
+    assert _sorted_rows(first) == _sorted_rows(summary) and second.count() == 3
+    assert _sorted_rows(spark.table(catalog.table("category_daily_stats")).select(*second.columns)) == _sorted_rows(second)
 
 
-def test_created_tables_are_listed(spark, sf001):
+def test_created_tables_are_listed_and_keep_their_content(spark, sf001):
+    built = dimension_jobs.build_item_dimension(spark, sf001).count()
     listing = {r.table_name: r for r in warehouse.create_analytics_tables(spark, sf001).collect()}
     assert len(listing) == 8
-    assert listing["item_categories"].rows == read_table(spark, sf001, "item_categories").count()
+    assert listing["item_categories"].rows == built != read_table(spark, sf001, "item_categories").count()
+    assert listing["hot_products"].rows == read_table(spark, sf001, "hot_products").count()
     assert listing["dwd_user_behavior"].partitioned_by == "dt"
 
 
@@ -146,14 +149,13 @@ def test_hot_items_group_exact_ids(spark, sf001):
 
 
 def test_warehouse_rerun_gives_the_same_tables(spark, sf001, scratch):
-    raw = read_table(spark, sf001, "behavior_log")
-    first = warehouse.run_warehouse_load(spark, raw, f"{scratch}/analytics")
-    tables = [_sorted_rows(first.detail()), _sorted_rows(first.user_daily()), _sorted_rows(first.category_daily())]
-    again = warehouse.run_warehouse_load(spark, raw, f"{scratch}/analytics")
-    assert [_sorted_rows(again.detail()), _sorted_rows(again.user_daily()), _sorted_rows(again.category_daily())] == tables
-    catalog = AnalyticsCatalog(spark, f"{scratch}/analytics")
-    assert spark.table(catalog.table("dwd_user_behavior")).count() == len(tables[0])
-    assert spark.table(catalog.table("ads_category_daily")).count() == len(tables[2])
+    raw, wh = read_table(spark, sf001, "behavior_log"), warehouse.Warehouse(spark, f"{scratch}/analytics")
+    wh.load(raw)
+    tables = [_sorted_rows(wh.detail()), _sorted_rows(wh.user_daily()), _sorted_rows(wh.category_daily())]
+    wh.load(raw)
+    assert [_sorted_rows(wh.detail()), _sorted_rows(wh.user_daily()), _sorted_rows(wh.category_daily())] == tables
+    assert spark.table(wh.catalog.table("dwd_user_behavior")).count() == len(tables[0])
+    assert spark.table(wh.catalog.table("ads_category_daily")).count() == len(tables[2])
 
 
 def test_dimension_load_writes_its_reports(spark, sf001, scratch):

@@ -61,11 +61,12 @@ def test_one_price_cannot_stop_the_summary(spark):
 
 def test_reload_clears_a_day_without_usable_rows(spark, scratch):
     rows = [("a", "i", 1.0, 1, "2025-03-01"), ("b", "i", 1.0, 1, "2025-03-02")]
-    wh = warehouse.run_warehouse_load(spark, _raw(spark, rows), scratch)
+    wh = warehouse.Warehouse(spark, scratch)
+    wh.load(_raw(spark, rows))
     table = AnalyticsCatalog(spark, scratch).table("dwd_user_behavior")
     assert spark.table(table).count() == 2
     kept = {r.f for r in wh.detail().where("dt = '2025-03-02'").select(F.col("_metadata.file_path").alias("f")).collect()}
-    warehouse.run_warehouse_load(spark, _raw(spark, [(None, "i", 1.0, 1, "2025-03-01")]), scratch, days=["2025-03-01"])
+    wh.load(_raw(spark, [(None, "i", 1.0, 1, "2025-03-01")]), days=["2025-03-01"])
     assert [(r.user_id, r.dt) for r in spark.table(table).collect()] == [("b", "2025-03-02")]
     assert {r.f for r in wh.detail().select(F.col("_metadata.file_path").alias("f")).collect()} == kept
 

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from cartpulse.plans import dashboard, dimension, ingest, metrics, streams, warehouse
+from cartpulse.plans import dashboard, dimension, ingest, live, metrics, streams, warehouse
 from tests import oracle
 
-MODULES = (dashboard, dimension, ingest, metrics, streams, warehouse)
+MODULES = (dashboard, dimension, ingest, live, metrics, streams, warehouse)
 
 
 def _checked_jobs():

@@ -1,9 +1,11 @@
 """Parsing of payloads and landed lines, including malformed input."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartpulse.functions.text import csv_field_count, csv_fields, parse_float, parse_int, strip_ws
+from cartpulse.functions.text import csv_field_count, csv_fields, parse_float, parse_int, strip_ws, unquoted_line
 from cartpulse.sources.landed import parsed_lines, raw_layer
 from cartpulse.sources.topic import decode_events, encode_lines
 from cartpulse.operators.dimension import accepted_pairs, item_dimension, rejected_lines
@@ -144,3 +146,13 @@ def test_long_quoted_field_does_not_exhaust_the_stack(spark):
     line = f'a,"{long}",b'
     assert _one(spark, csv_field_count, line) == 3
     assert _one(spark, csv_fields, line)[1] == long
+
+
+@given(st.lists(st.text(alphabet='a",b ', max_size=12), min_size=1, max_size=20))
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+def test_replayed_lines_match_a_csv_reader(spark, lines):
+    import csv
+
+    got = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("n", unquoted_line("line").alias("v"))
+    want = {n: ",".join(next(csv.reader([line]), [])) for n, line in enumerate(lines)}
+    assert {r.n: r.v for r in got.collect()} == want
