@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.llm import decontamination, line_dedup, mixing, neighbours, ngram_model, quality, shards, simhash_groups, token_files, url_filter
+from cartpulse.llm import decontamination, license_scan, line_dedup, mixing, neighbours, ngram_model, quality, shards, simhash_groups, token_files, url_filter
 from cartpulse.session import read_table, run_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -97,3 +97,24 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document names a license family, and all licenses detected in it."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    named = F.filter("detections", lambda d: d.kind == "phrase")
+    standing = F.filter("detections", lambda d: d.stands)
+
+    def labels(*detections):
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.transform(d, lambda x: x.label) for d in detections]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda d: d.first)).alias("first_word"),
+        F.array_max(F.transform(named, lambda d: d.first)).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(named, standing).alias("labels"),
+        F.coalesce(F.array_max(F.transform(standing, lambda d: d.confidence)), F.lit(0.0)).alias("score"),
+    )
