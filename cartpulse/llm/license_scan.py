@@ -28,9 +28,10 @@ _VERSION = r"(?:version |v )?"
 LICENSES = [
     ("apache-1.1", "apache", rf"apache (?:software )?licen[sc]e {_VERSION}1 1", ["apache 1 1"], r"apache org licenses license 1 1"),
     ("apache-2.0", "apache", rf"apache (?:software )?licen[sc]e {_VERSION}2(?: 0)?", ["apache 2 0"], r"apache org licenses license 2 0"),
-    ("mit", "mit", r"(?:mit|expat) licen[sc]e", ["mit"], r"opensource org licenses mit"),
+    ("mit", "mit", r"mit licen[sc]e", ["mit"], r"opensource org licenses mit"),
+    ("mit", "expat", r"expat licen[sc]e", [], ""),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?", ["mit 0"], r"opensource org licenses mit 0"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd) licen[sc]e", ["bsd 2 clause"], r"opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd) licen[sc]e", ["bsd 2 clause"], r"opensource org licenses bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) licen[sc]e", ["bsd 3 clause"], r"opensource org licenses bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd) licen[sc]e", ["bsd 4 clause"], r"spdx org licenses bsd 4 clause"),
     ("0bsd", "bsd", r"(?:zero clause bsd|bsd zero clause|0 clause bsd) licen[sc]e", ["0bsd"], r"opensource org licenses 0bsd"),
@@ -105,7 +106,7 @@ SENTENCES = [
     ("gpl", "redistribute", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("lgpl", "redistribute", r"this library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
     ("mpl-2.0", "mozilla", r"this source code form is subject to the terms of the mozilla public license"),
-    ("wtfpl", "wtfpl", r"do what the fuck you want to public license"),
+    ("wtfpl", "fuck", r"do what the fuck you want to public license"),
 ]
 
 # The least that counts as naming a license family: words and label.
