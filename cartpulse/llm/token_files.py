@@ -8,29 +8,56 @@ a reader fetch the ids of a few documents, or the lengths of all, without the re
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 0
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 300_000
+ROWS_AT_ONCE = 2000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-# A single space between two visible characters always begins a new word for a byte-level vocabulary.
-_WORD_START = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) (?=[^\s\x1c-\x1f\x85])")
 
+_BYTE = np.arange(256)
+_WHITE = np.isin(_BYTE, list(b" \t\n\x0b\x0c\r"))
+_VISIBLE = (_BYTE > 0x20) & (_BYTE < 0x7F)
+_WORD = _VISIBLE & np.array([chr(b).isalnum() for b in _BYTE])
+_SIGN = (_BYTE < 0x80) & ~_WORD
+# First bytes of characters in UTF-8 of which none is white space, by their length.
+_VISIBLE_OF_2 = (_BYTE >= 0xC3) & (_BYTE < 0xE0)
+_VISIBLE_OF_3 = _BYTE >= 0xE4
 
-class WordCache:
-    """Encodes texts word by word, each different word once.
 
-    The ids of a text are those of its space-led words in a row, because the vocabulary's
-    splitting rule never joins across such a space.  Words are forgotten when more than
-    ``MAX_KNOWN_WORDS`` are held.
+def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where texts in UTF-8 can be cut without changing their tokens.
+
+    For a byte-level vocabulary, white space after a visible character begins a new word,
+    and so does any ASCII sign after a Latin letter or a digit.  ``ends`` are the bounds of
+    the texts within ``data``, which are word starts themselves.
+    """
+    bound = np.zeros(len(data) + 1, bool)
+    signs = np.flatnonzero(_SIGN[data])
+    signs = signs[signs > 2]
+    last, second, third = (data[signs - n] for n in (1, 2, 3))
+    accented = (second == 0xC3) & (last != 0x97) & (last != 0xB7)  # all but the signs for times and divided by
+    visible = _VISIBLE[last] | _VISIBLE_OF_2[second] | _VISIBLE_OF_3[third]
+    bound[signs[_WORD[last] | accented | (visible & _WHITE[data[signs]])]] = True
+    bound[ends] = True
+    return np.flatnonzero(bound)
+
+
+class WordEncoder:
+    """Encodes texts word by word, each different word of a batch once.
+
+    Words are remembered from batch to batch; beyond ``MAX_KNOWN_WORDS`` the rarer half is
+    forgotten.  Texts that name one of the vocabulary's special tokens are
+    encoded whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -38,47 +65,74 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, int] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, int] = {}
+        self.flat, self.start, self.size, self.uses = np.zeros(0, np.int32), *np.zeros((3, 0), np.int64)
 
     @classmethod
-    def of_worker(cls, vocabulary: str) -> WordCache:
-        """This Python worker's cache, kept from one task to the next."""
+    def of_worker(cls, vocabulary: str) -> WordEncoder:
+        """This Python worker's encoder, kept from one task to the next."""
         held = getattr(cls, "held", None)
         if held is None or held[0] != vocabulary:
             held = cls.held = vocabulary, cls(vocabulary)
         return held[1]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, each text followed by ``END_ID``, and the number of ids per text."""
-        known = self.known
-        if len(known) > MAX_KNOWN_WORDS:
-            known.clear()
-        words: list[str] = []
-        counts = []
-        for text in texts:
-            first, *rest = _WORD_START.split(text)
-            words.append("\n" + first)
-            words += rest
-            counts.append(len(rest) + 1)
-        if not known:
-            self.flat, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        fresh = list(set(words) - known.keys())
-        if fresh:
-            known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-            plain = [w[1:] if w[:1] == "\n" else " " + w for w in fresh]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-            size = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.start = np.append(self.start, len(self.flat) + np.cumsum(size) - size)
-            self.size = np.append(self.size, size)
-            self.flat = np.append(self.flat, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum())))
-        at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    def _learn(self, words: list[bytes]) -> None:
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.start = np.append(self.start, len(self.flat) + np.cumsum(size) - size)
+        self.size, self.uses = np.append(self.size, size), np.append(self.uses, np.zeros_like(size))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum())))
+
+    def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the known words ``at``, in a row, and where each word's begin and end."""
         size = self.size[at]
-        ends = np.cumsum(size)
-        ids = self.flat[np.repeat(self.start[at] - ends + size, size) + np.arange(ends[-1])]
-        last = np.cumsum(counts) - 1
-        stops = ends[last]
-        return np.insert(ids, stops, END_ID), np.diff(stops, prepend=0) + 1
+        upto = np.append(0, np.cumsum(size))
+        return self.flat[np.repeat((self.start[at] - upto[:-1]).astype(np.int32), size) + np.arange(upto[-1], dtype=np.int32)], upto
+
+    def _forget_rare(self) -> None:
+        words, kept = list(self.known), np.argsort(-self.uses, kind="stable")[: MAX_KNOWN_WORDS // 2]
+        self.flat, upto = self._ids(kept)
+        self.start, self.size, self.uses = upto[:-1], self.size[kept], self.uses[kept] // 2
+        self.known = {words[n]: place for place, n in enumerate(kept.tolist())}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, each text followed by ``END_ID``, and the number of ids per text."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = np.zeros(len(texts), bool)
+        for name in self.special:
+            whole |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        if whole.any():
+            return self._encode_each(texts, whole)
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        if not len(data):
+            return np.full(len(texts), END_ID, np.int32), np.ones(len(texts), np.int64)
+        starts = word_starts(data, ends)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        if len(self.known) > MAX_KNOWN_WORDS:
+            self._forget_rare()
+        if fresh := [w for w in different if w not in self.known]:
+            self._learn(fresh)
+        places = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        at = places[coded.indices.to_numpy()]
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        ids, upto = self._ids(at)
+        stops = upto[np.searchsorted(starts, ends)]
+        return np.insert(ids, stops[1:], END_ID), np.diff(stops) + 1
+
+    def _encode_each(self, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [
+            (np.array([*self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, END_ID], np.int32), None)
+            if alone
+            else self.encode(texts.slice(n, 1))
+            for n, (text, alone) in enumerate(zip(texts, whole))
+        ]
+        return np.concatenate([ids for ids, _ in parts]), np.array([len(ids) for ids, _ in parts])
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
@@ -91,13 +145,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, before = WordCache.of_worker(vocabulary), 0
+        encoder, before = WordEncoder.of_worker(vocabulary), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                ids, sizes = cache.encode([x or "" for x in batch.column(2).to_pylist()])
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                ids, sizes = encoder.encode(batch.column(2))
                 ends = np.cumsum(sizes)
-                tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32)))
+                tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
                 starts = pa.array(before + ends - sizes, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), starts, pa.array(sizes, pa.int64()), tokens],
