@@ -75,13 +75,15 @@ class Warehouse:
         asked = self.spark.createDataFrame([(u,) for u in users], ERASED_USERS_SCHEMA)
         erased = self.catalog.read("erased_users").union(asked).distinct()
         listed = {"erased_users": self.catalog.write("erased_users", erased)}
+        # Read back, so that Spark knows its size and shuffles the detail only for a long list.
+        erased = self.catalog.read("erased_users", listed["erased_users"])
         held = self.catalog.current().get("dwd_user_behavior", {})
         detail = self.catalog.read("dwd_user_behavior", held)
-        days = [r.dt for r in detail.join(asked, "user_id", "left_semi").select("dt").distinct().collect()]
+        days = [r.dt for r in detail.join(erased, "user_id", "left_semi").select("dt").distinct().collect()]
         if not days:
             self.catalog.publish(listed)
             return
-        kept = self.catalog.read("dwd_user_behavior", {d: held[d] for d in days}).join(asked, "user_id", "left_anti")
+        kept = self.catalog.read("dwd_user_behavior", {d: held[d] for d in days}).join(erased, "user_id", "left_anti")
         self._publish_with_summaries(self.catalog.write("dwd_user_behavior", kept), days, listed)
 
     def detail(self) -> DataFrame:
