@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 END_ID = 0
 MAX_KNOWN_WORDS = 300_000
-ROWS_AT_ONCE = 2000
+ROWS_AT_ONCE = 500
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 
