@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from cartpulse.schema import (
     BEHAVIOR_STATS_SCHEMA,
     CATEGORY_DAILY_SCHEMA,
+    DAILY_USERS_SCHEMA,
     DETAIL_SCHEMA,
     ERASED_USERS_SCHEMA,
     EVENT_SCHEMA,
@@ -60,8 +61,9 @@ TABLES = {
     "item_categories": Table("serving", ITEM_CATEGORY_SCHEMA, "parquet"),
     "category_daily_stats": Table("serving", CATEGORY_DAILY_SCHEMA, "parquet", by_day=True),
 }
-# Lists the jobs keep for themselves; they become tables when first filled.
+# What single jobs keep for themselves; these become tables when first filled.
 LISTS = {
+    "daily_users": Table("warehouse", DAILY_USERS_SCHEMA, "parquet", by_day=True),
     "erased_users": Table("warehouse", ERASED_USERS_SCHEMA, "parquet"),
     "stream_progress": Table("serving", STREAM_PROGRESS_SCHEMA, "parquet"),
 }

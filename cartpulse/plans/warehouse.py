@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.functions.text import utc_text
+from cartpulse.functions.metrics import behavior_type
+from cartpulse.functions.text import strip_ws, utc_text
 from cartpulse.operators import audience
 from cartpulse.operators import warehouse as ops
 from cartpulse.plans.catalog import AnalyticsCatalog
-from cartpulse.plans.sqlparts import strip
+from cartpulse.plans.sqlparts import KIND, strip
 from cartpulse.schema import ERASED_USERS_SCHEMA, EVENT_COLUMNS
 from cartpulse.session import lasting_folder, read_table, run_folder
 
@@ -86,6 +87,12 @@ class Warehouse:
         kept = self.catalog.read("dwd_user_behavior", {d: held[d] for d in days}).join(erased, "user_id", "left_anti")
         self._publish_with_summaries(self.catalog.write("dwd_user_behavior", kept), days, listed)
 
+    def load_daily_users(self, raw: DataFrame, days: list[str] | None = None) -> None:
+        """Store the sketch of each day's users, replacing days as ``load_detail`` does."""
+        raw = raw if days is None else raw.filter(F.col("land_dt").isin(days))
+        sketches = self.catalog.write("daily_users", audience.daily_user_sketches(self._clean(raw)))
+        self.catalog.publish({"daily_users": self._covered("daily_users", days) | sketches})
+
     def detail(self) -> DataFrame:
         """The detail layer; ``dt`` stays a yyyy-MM-dd string."""
         return self.catalog.read("dwd_user_behavior")
@@ -304,3 +311,36 @@ FROM a JOIN c USING (user_id) JOIN n USING (cohort_dt) GROUP BY cohort_dt, dt"""
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort of users by first day, how many are active again on each later day."""
     return audience.retention(ops.clean_detail(_log(spark, data_dir)))
+
+
+def users_of_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different users were active between any two landing days, from stored sketches."""
+    wh = Warehouse(spark, lasting_folder(spark, data_dir))
+    wh.load_daily_users(_log(spark, data_dir))
+    return audience.users_of_periods(wh.catalog.read("daily_users"))
+
+
+USER_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT src_file, line_no, {strip('user_id')} AS user_id, NULLIF({strip('item_id')}, '') AS item_id, recv_ts, {KIND} AS kind
+  FROM behavior_log WHERE coalesce({strip('user_id')}, '') <> ''),
+o AS (
+  SELECT *, CASE WHEN recv_ts - lag(recv_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM r WINDOW w AS (PARTITION BY user_id ORDER BY recv_ts, src_file, line_no)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY recv_ts, src_file, line_no) AS n FROM o)
+SELECT user_id, min(recv_ts) AS session_start, max(recv_ts) AS session_end,
+  count(*) FILTER (WHERE kind = 'view') AS views, count(*) FILTER (WHERE kind = 'interaction') AS interactions,
+  count(*) FILTER (WHERE kind = 'purchase') AS purchases, count(DISTINCT item_id) AS items,
+  min(recv_ts) FILTER (WHERE kind = 'purchase') AS first_purchase
+FROM s GROUP BY user_id, n"""
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Every user's visits, with what each led to and when its first purchase came."""
+    raw = _log(spark, data_dir)
+    item = strip_ws("item_id")
+    records = raw.select(
+        "src_file", "line_no", "recv_ts", strip_ws("user_id").alias("user_id"), F.when(item != "", item).alias("item_id"), behavior_type().alias("behavior_type")
+    )
+    used = records.where("user_id <> ''").dropDuplicates(["src_file", "line_no"])
+    return audience.user_sessions(used, gap)

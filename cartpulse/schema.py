@@ -110,6 +110,8 @@ ITEM_CATEGORY_SCHEMA = T.StructType(
 
 ERASED_USERS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
 
+DAILY_USERS_SCHEMA = T.StructType([T.StructField("dt", T.StringType()), T.StructField("users", T.BinaryType())])
+
 # The last micro-batch of each stream that the serving tables hold.
 STREAM_PROGRESS_SCHEMA = T.StructType(
     [
