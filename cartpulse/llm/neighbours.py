@@ -28,16 +28,18 @@ COLUMN_BLOCK = 16
 CERTAINTY = 2.1
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, length: int | None = None) -> DataFrame:
     """``vec_id`` and ``vector`` of rows that can be compared.
 
     Left out are rows without an id, vectors that are null, empty, all zero or hold a
-    null or non-finite component, and vectors of another length than most.
+    null or non-finite component, and vectors of another ``length`` (by default: than most).
     """
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & good & F.exists("embedding", lambda x: x != 0))
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (length.n if length else 0)).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    if length is None:
+        usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        length = usual.n if usual else 0
+    return rows.where(F.size("embedding") == length).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -56,32 +58,47 @@ def _centres(x: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
     return centres
 
 
-def scan(query: np.ndarray, points: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``points`` that may be among the ``k`` nearest to ``query``; ``own`` marks rows to skip.
+def scan(query: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    """Rows of ``points``, all different, that may be among the ``k`` nearest to ``query``.
 
-    The first rows set the distance to beat.  After d of D rotated dimensions, a candidate
-    goes if its partial distance, scaled by D / d, exceeds that distance by more than the
-    allowance ``CERTAINTY / sqrt(d)``.
+    After each block of columns the most promising rows are measured in full; the k-th best of
+    them is the distance to beat.  After d of D rotated dimensions, a candidate goes if its
+    partial distance, scaled by D / d, exceeds that distance by more than the allowance
+    ``CERTAINTY / sqrt(d)``.
     """
-    left = np.flatnonzero(~own)
-    if len(left) <= 2 * k:
-        return left
-    lead, left = left[: 2 * k], left[2 * k :]
-    bar = np.partition(((points[lead] - query) ** 2).sum(axis=1), k - 1)[k - 1]
-    partial, width = np.zeros(len(left)), points.shape[1]
+    left, width = np.arange(len(points)), points.shape[1]
+    partial, bar, measured = np.zeros(len(left)), np.inf, []
     for start in range(0, width, COLUMN_BLOCK):
+        if len(left) <= 2 * k:
+            break
         end = min(width, start + COLUMN_BLOCK)
         partial += ((points[left, start:end] - query[start:end]) ** 2).sum(axis=1)
+        lead = left[np.argpartition(partial, 2 * k - 1)[: 2 * k]]
+        measured.append(lead)
+        bar = min(bar, np.partition(((points[lead] - query) ** 2).sum(axis=1), k - 1)[k - 1])
         allowance = (1 + CERTAINTY / math.sqrt(end)) ** 2 if end < width else 1 + 1e-9
         stays = partial <= bar * end / width * allowance
         left, partial = left[stays], partial[stays]
-    return np.concatenate([lead, left])
+    return np.unique(np.concatenate([*measured, left]))
+
+
+def merged_copies(ids: np.ndarray, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``points``, and the ids of each: ``ids[starts[i]:starts[i + 1]]``, the ``most`` smallest ones."""
+    different, place = np.unique(points, axis=0, return_inverse=True)
+    place = place.ravel()
+    order = np.lexsort((ids, place))
+    ids, place = ids[order], place[order]
+    nth = np.arange(len(ids)) - np.searchsorted(place, place)
+    ids, place = ids[nth < most], place[nth < most]
+    return different, ids, np.searchsorted(place, np.arange(len(different) + 1))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, the query's own row excluded.
 
     Both tables have ``vec_id`` and ``embedding``; see ``usable`` for rows that take no part.
+    Queries of another length than the vectors have no neighbours.  Rows that share an id count
+    as one row wherever a query leaves out its own.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, computed in double
     precision on the given vectors; ties go to the smaller id.  The centres are fitted on at
     most ``SAMPLE_ROWS`` vectors, every vector is indexed.  Large lists and their queries
@@ -93,6 +110,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
     total, longest = rows.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = len(rows.first().vector)
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(SAMPLE_ROWS).toArrow()
 
     def lifted(x: np.ndarray) -> np.ndarray:
@@ -127,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
             taken = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(order[row, at], pa.int32()), *taken.columns], ["list", "vec_id", "vector"])
 
-    probing = usable(queries).mapInArrow(probe, "list int, vec_id long, vector array<double>")
+    probing = usable(queries, length).mapInArrow(probe, "list int, vec_id long, vector array<double>")
     probing = stored(probing, "neighbours")
     asked = probing.groupBy("list").agg(F.count("*").alias("asked"))
     pieces = indexed.groupBy("list").agg(F.count("*").alias("held")).join(asked, "list").select(
@@ -145,14 +163,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
     def search(key, asking: pa.Table, found: pa.Table) -> pa.Table:
         out = []
         if len(asking) and len(found):
-            ids, points, wanted = found["vec_id"].to_numpy(), _matrix(found["vector"]), _matrix(asking["vector"])
+            points, ids, starts = merged_copies(found["vec_id"].to_numpy(), _matrix(found["vector"]), k + 1)
+            wanted = _matrix(asking["vector"])
             turned = lifted(points) @ rotation
             turned_queries = np.column_stack([wanted, np.zeros(len(wanted))]) @ rotation
             for query_id, query, turned_query in zip(asking["vec_id"].to_numpy(), wanted, turned_queries):
-                left = scan(turned_query, turned, ids == query_id, k)
-                scores = points[left] @ query
-                best = np.lexsort((ids[left], -scores))[:k]
-                out.append((np.full(len(best), query_id), ids[left][best], scores[best]))
+                left = scan(turned_query, turned, k + 1)
+                copies = starts[left + 1] - starts[left]
+                scores = np.repeat((points[left] * query).sum(axis=1), copies)  # row by row: equal vectors score the same
+                held = ids[np.repeat(starts[left] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())]
+                best = np.lexsort((held, -scores))
+                best = best[held[best] != query_id][:k]
+                out.append((np.full(len(best), query_id), held[best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["query_id", "vec_id", "score"])
