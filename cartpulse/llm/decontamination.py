@@ -27,11 +27,19 @@ ITEMS_PER_PASS = 20_000
 K1, B = 1.2, 0.75
 BLOCK = 32
 _SIGNS = re.compile(r"[^\w ]|_")
+# Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normal_words(text: bytes) -> list[bytes]:
-    """Lower-cased runs of letters and digits: whatever signs touch a word, it stays the same word."""
-    return _SIGNS.sub(" ", text.decode(errors="replace").lower()).encode().split()
+    """Lower-cased runs of letters and digits: whatever signs touch a word, it stays the same word.
+
+    In scripts written without spaces each letter is a word.
+    """
+    plain = _SIGNS.sub(" ", text.decode(errors="replace").lower())
+    if not plain.isascii():
+        plain = _UNSPACED.sub(r" \g<0> ", plain)
+    return plain.encode().split()
 
 
 @dataclass
@@ -184,7 +192,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, per_pass: int = ITEMS_PER_PASS) -> DataFrame:
-    """The rows of ``docs`` that hold no test item, with all their columns."""
+    """The rows of ``docs`` that hold no test item, with all their columns.
+
+    Rows with a null or empty text stay, repeated rows are judged alike, and without test
+    items every row stays.
+    """
     text = docs.columns.index("text")
     for index in item_indexes(items, threshold, per_pass):
 
