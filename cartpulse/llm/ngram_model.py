@@ -162,7 +162,7 @@ class Successors:
                 context = (keys // np.uint64(words)).astype(np.int64) - first
                 ends[first + 1 : last + 1] = np.bincount(context, minlength=last - first)
                 kept = np.clip(1 - np.bincount(context, CHANCES[codes], minlength=last - first), 1e-4, 1)
-                backoffs[first:last] = np.round(-np.log10(kept) / LOG_STEP)
+                backoffs[first:last] = np.ceil(-np.log10(kept) / LOG_STEP)  # down, so that no sum of probabilities exceeds 1
                 successors[at], shares[at] = keys % np.uint64(words), codes
                 if counted:
                     counts[at] = _unpack(row["counts"], False)
@@ -307,6 +307,8 @@ def next_level(texts: DataFrame, words: Files, levels: list[Files], size: int, c
 
     Every task counts its own n-grams first and sends each range's keys once.
     """
+    if contexts * size >= 1 << 64:
+        raise ValueError(f"{contexts} contexts of {size} words do not fit 64-bit keys")
     shards = -(-contexts // width)
 
     def packed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
