@@ -26,6 +26,8 @@ TEMPER = 0.7
 ROUNDS = 10
 KEEP = 0.5
 TOLERANCE = 0.01
+READ = ("doc_id", "text", "source", "lang")
+RESULTS = ("mix_topic", "mix_tokens", "mix_rate")
 
 
 def _letter_profile(text: bytes) -> np.ndarray:
@@ -103,15 +105,19 @@ def mix(
     """Sample about ``keep`` of the tokens of ``docs`` to the target shares of source, language and topic.
 
     Returns the sampled rows with all their columns and ``mix_topic``, ``mix_tokens`` and
-    ``mix_rate``, the probability with which the row was kept.  The choice depends on
-    ``doc_id`` and ``seed`` alone, so a repeated run keeps the same documents.  Topics are k-means clusters of
-    letter-triple profiles over all documents.  Without ``targets``, tempered shares hold.
-    Null and empty texts count one token; an empty table gives an empty result.
+    ``mix_rate``, the probability with which the row was kept; they replace columns of ``docs``
+    with these names.  The choice depends on ``doc_id`` (on the text where that is null)
+    and ``seed`` alone, so a repeated run keeps the same documents, and rows that share an id
+    share their draw.  Topics are k-means clusters of letter-triple profiles over all documents.
+    Without ``targets``, tempered shares hold.  Null and empty texts count one token; an
+    empty table gives an empty result.
     """
-    rows = describe(docs)
+    inner = [name if name in READ else f"given_{i}" for i, name in enumerate(docs.columns)]  # names that no step uses
+    given = [F.col(own).alias(name) for own, name in zip(inner, docs.columns) if name.lower() not in RESULTS]
+    rows = describe(docs.toDF(*inner))
     profiles = stored(rows.select("source", "lang", "mix_tokens", "mix_profile"), "mixing")
     if profiles.isEmpty():
-        return rows.select(*docs.columns, F.lit(0).alias("mix_topic"), "mix_tokens", F.lit(1.0).alias("mix_rate"))
+        return rows.select(*given, F.lit(0).alias("mix_topic"), "mix_tokens", F.lit(1.0).alias("mix_rate"))
     average = F.array(*[F.avg(F.col("mix_profile")[i]) for i in range(SLOTS)])
     means = stored(profiles.groupBy(F.col("lang").alias("mean_lang")).agg(average.alias("mean_profile")), "mixing")
     features = _against_language(profiles, means)
@@ -124,5 +130,6 @@ def mix(
     placed = topic.transform(_against_language(rows, means))
     same = placed["source"].eqNullSafe(rates["rate_source"]) & placed["lang"].eqNullSafe(rates["rate_lang"])
     placed = placed.join(rates, same & (placed["mix_topic"] == rates["rate_topic"]))
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return placed.where(chance < F.col("mix_rate")).select(*docs.columns, "mix_topic", "mix_tokens", "mix_rate")
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", unnamed, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return placed.where(chance < F.col("mix_rate")).select(*given, *RESULTS)

@@ -168,6 +168,16 @@ def test_items_are_found_between_junk_signs():
             assert [x.item for x in index.leaks(text.encode())] == [i]
 
 
+def test_items_are_found_in_unspaced_scripts():
+    rng = random.Random(18)
+    letters = lambda n, first: "".join(chr(first + rng.randrange(300)) for _ in range(n))
+    items = {i: letters(40, 0x4E00) for i in range(5)} | {5: "".join(chr(0x0E01 + rng.randrange(46)) for _ in range(40))}
+    index = decontamination.ItemIndex([(i, t.encode()) for i, t in items.items()])
+    for i, item in items.items():
+        assert [x.item for x in index.leaks((letters(50, 0x5E00) + item + letters(50, 0x5E00)).encode())] == [i]
+    assert not index.leaks(letters(200, 0x5E00).encode())
+
+
 def test_pruned_search_finds_all_items_above_the_threshold():
     rng = random.Random(4)
     items = [(i, " ".join(rng.choice(WORDS[:20]) for _ in range(8)).encode()) for i in range(300)]
@@ -205,6 +215,22 @@ def test_slowly_settling_mixture_is_fitted_to_a_hundredth(spark):
             assert math.isclose(sum(r.rate * r.tokens for r in rows if r[name] == value), share * budget, rel_tol=0.01)
 
 
+def test_whole_mixture_meets_its_targets(spark):
+    rng = random.Random(21)
+    schema = "doc_id long, text string, source string, lang string, rate_source int, mean_lang int, mix_tokens int, topic int"
+    rows = [(i if i % 4 else None, f"{_text(rng, 30)} {i}", "ab"[i % 10 == 0], "en" if i % 3 else None, i, 2, 3, 4) for i in range(6000)]
+    shares = {"source": {"a": 0.8, "b": 0.2}, "lang": {"en": 0.6, None: 0.4}}
+    targets = {name: spark.createDataFrame([*x.items()], f"{name} string, share double") for name, x in shares.items()}
+    kept = mixing.mix(spark.createDataFrame(rows, schema), targets, keep=0.3, topics=2).collect()
+    tokens = sum(r.mix_tokens for r in kept)
+    assert math.isclose(tokens, 0.3 * 6000 * 32, rel_tol=0.08)
+    for name in ("source", "lang"):
+        for value, share in shares[name].items():
+            assert abs(sum(r.mix_tokens for r in kept if r[name] == value) / tokens - share) < 0.04
+    given = {r[4]: r for r in rows}
+    assert all((r.doc_id, r.text, r.mean_lang, r.topic) == (*given[r.rate_source][:2], 2, 4) for r in kept)
+
+
 def test_shards_are_even_and_keep_copies_together(spark, texts):
     rows = shards.assign_shards(_docs(spark, texts | {i: f"{texts[i % 50]} {i}" for i in range(100, 400)} | {68: "x"}), 4).collect()
     size, slots, homes = Counter(), {}, {}
@@ -249,6 +275,27 @@ def test_neighbours_match_all_pairs(spark):
     assert set(got) == {i for i in vectors if i % 20 == 0} and hits >= 0.9 * 10 * len(got)
 
 
+def test_equal_vectors_come_in_order_of_their_ids(spark):
+    rng = np.random.default_rng(3)
+    same = rng.normal(size=128)
+    vectors = [(i, same.tolist()) for i in range(1, 104)] + [(i, (0.1 * rng.normal(size=128)).tolist()) for i in range(200, 400)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(7, same.tolist()), (500, same.tolist()), (501, [1.0])], table.schema)
+    got = {}
+    for r in neighbours.nearest_neighbours(table, asked).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {7: [i for i in range(1, 22) if i != 7], 500: [*range(1, 21)]}
+    other = spark.createDataFrame([(1, [1.0]), (2, [2.0])], table.schema)
+    assert neighbours.nearest_neighbours(table, other).count() == 0
+
+
+def test_most_candidates_are_abandoned_early():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(4000, 64))
+    left = [neighbours.scan(q, points, 20) for q in rng.normal(size=(30, 64)) * 0.5]
+    assert np.mean([len(x) for x in left]) < 0.2 * len(points)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("b.com", "/", "block")], "host string, path string, verdict string")
     urls = {
