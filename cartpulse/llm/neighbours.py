@@ -25,6 +25,7 @@ PROBE_SHARE = 0.65
 MIN_PROBES = 12
 PIECE_ROWS = 4_000
 COLUMN_BLOCK = 16
+QUERIES_AT_ONCE = 128
 CERTAINTY = 2.1
 
 
@@ -58,28 +59,36 @@ def _centres(x: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
     return centres
 
 
-def scan(query: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``points``, all different, that may be among the ``k`` nearest to ``query``.
+def scan(queries: np.ndarray, points: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each of ``queries``, the rows of ``points``, all different, that may be among its ``k`` nearest.
 
     After each block of columns the most promising rows are measured in full; the k-th best of
     them is the distance to beat.  After d of D rotated dimensions, a candidate goes if its
     partial distance, scaled by D / d, exceeds that distance by more than the allowance
-    ``CERTAINTY / sqrt(d)``.
+    ``CERTAINTY / sqrt(d)``.  Many queries are measured at once; a row that all of them have
+    abandoned is not read further.
     """
-    left, width = np.arange(len(points)), points.shape[1]
-    partial, bar, measured = np.zeros(len(left)), np.inf, []
-    for start in range(0, width, COLUMN_BLOCK):
-        if len(left) <= 2 * k:
-            break
-        end = min(width, start + COLUMN_BLOCK)
-        partial += ((points[left, start:end] - query[start:end]) ** 2).sum(axis=1)
-        lead = left[np.argpartition(partial, 2 * k - 1)[: 2 * k]]
-        measured.append(lead)
-        bar = min(bar, np.partition(((points[lead] - query) ** 2).sum(axis=1), k - 1)[k - 1])
-        allowance = (1 + CERTAINTY / math.sqrt(end)) ** 2 if end < width else 1 + 1e-9
-        stays = partial <= bar * end / width * allowance
-        left, partial = left[stays], partial[stays]
-    return np.unique(np.concatenate([*measured, left]))
+    width = points.shape[1]
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        some = queries[at : at + QUERIES_AT_ONCE]
+        rows, measured = np.arange(len(points)), []
+        partial, stays = np.zeros((len(some), len(rows))), np.ones((len(some), len(rows)), bool)
+        bar = np.full(len(some), np.inf)
+        for start in range(0, width, COLUMN_BLOCK):
+            if len(rows) <= 2 * k:
+                break
+            end = min(width, start + COLUMN_BLOCK)
+            block, heads = points[rows, start:end], some[:, start:end]
+            partial += (block**2).sum(axis=1) - 2 * heads @ block.T + (heads**2).sum(axis=1)[:, None]
+            lead = rows[np.argpartition(np.where(stays, partial, np.inf), 2 * k - 1, axis=1)[:, : 2 * k]]
+            measured.append(lead)
+            whole = ((points[lead] - some[:, None]) ** 2).sum(axis=2)
+            bar = np.minimum(bar, np.partition(whole, k - 1, axis=1)[:, k - 1])
+            allowance = (1 + CERTAINTY / math.sqrt(end)) ** 2 if end < width else 1 + 1e-6
+            stays &= partial <= (bar * end / width * allowance)[:, None]
+            wanted = stays.any(axis=0)
+            rows, partial, stays = rows[wanted], partial[:, wanted], stays[:, wanted]
+        yield from (np.unique(np.concatenate([*[lead[i] for lead in measured], rows[stays[i]]])) for i in range(len(some)))
 
 
 def merged_copies(ids: np.ndarray, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,8 +176,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
             wanted = _matrix(asking["vector"])
             turned = lifted(points) @ rotation
             turned_queries = np.column_stack([wanted, np.zeros(len(wanted))]) @ rotation
-            for query_id, query, turned_query in zip(asking["vec_id"].to_numpy(), wanted, turned_queries):
-                left = scan(turned_query, turned, k + 1)
+            for query_id, query, left in zip(asking["vec_id"].to_numpy(), wanted, scan(turned_queries, turned, k + 1)):
                 copies = starts[left + 1] - starts[left]
                 scores = np.repeat((points[left] * query).sum(axis=1), copies)  # row by row: equal vectors score the same
                 held = ids[np.repeat(starts[left] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())]

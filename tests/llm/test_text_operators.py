@@ -292,7 +292,7 @@ def test_equal_vectors_come_in_order_of_their_ids(spark):
 def test_most_candidates_are_abandoned_early():
     rng = np.random.default_rng(4)
     points = rng.normal(size=(4000, 64))
-    left = [neighbours.scan(q, points, 20) for q in rng.normal(size=(30, 64)) * 0.5]
+    left = neighbours.scan(rng.normal(size=(30, 64)) * 0.5, points, 20)
     assert np.mean([len(x) for x in left]) < 0.2 * len(points)
 
 
