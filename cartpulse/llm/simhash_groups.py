@@ -80,7 +80,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     Equal fingerprints are joined once.  Fingerprints that are equal outside one four-bit
     segment are linked to the smallest of them without pairing, so a large group of near
     copies is one component before the search, which then reports links between
-    different components only.
+    different components only.  Each fingerprint enters dozens of cells, far more rows than
+    Spark expects from the stored fingerprints, so their join is asked to sort and merge
+    instead of sending one side through the driver.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.select("bits").distinct()
@@ -95,7 +97,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         "fingerprints",
     )
 
-    cells = placed.select("bits", "component", F.explode(_cells(F.col("bits"))).alias("cell"))
+    cells = placed.select("bits", "component", F.explode(_cells(F.col("bits"))).alias("cell")).hint("merge")
     a, b = cells.alias("a"), cells.alias("b")
     close = (
         (F.col("a.cell") == F.col("b.cell"))

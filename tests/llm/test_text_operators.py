@@ -75,6 +75,17 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert label[60] == label[61] == 0 and bits[64] == bits[65] == bits[66] == 0
 
 
+def test_simhash_search_stays_out_of_the_driver(spark):
+    """Thousands of fingerprints are few bytes, their cells are not: no join may send those to every machine."""
+    rng = random.Random(21)
+    docs = _docs(spark, {i: _text(rng, 12) for i in range(4_000)})
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        assert simhash_groups.near_duplicates(docs).count() == 4_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(18)
     a, b, c, d = (_text(rng, 60) for _ in range(4))
