@@ -97,7 +97,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         "fingerprints",
     )
 
-    cells = placed.select("bits", "component", F.explode(_cells(F.col("bits"))).alias("cell")).hint("merge")
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work for each row
+    cells = placed.repartition(spread, "bits").select("bits", "component", F.explode(_cells(F.col("bits"))).alias("cell")).hint("merge")
     a, b = cells.alias("a"), cells.alias("b")
     close = (
         (F.col("a.cell") == F.col("b.cell"))

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from cartpulse.llm import decontamination, mixing, quality, simhash_groups, token_files
 from cartpulse.llm.common import stored
 from cartpulse.llm.queries import vocabulary_text
+from cartpulse.llm.url_filter import in_filter, key_filter
 from cartpulse.session import read_table, run_folder
 
+FEW_ROWS = 200_000
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, learned from the labelled ones, rejects."""
@@ -26,13 +29,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id come last; among equal ids the smallest hash of the text decides,
     then the order of the rows.
+
+    Most documents stay, so the dropped rows are sought, not the kept ones.  Up to ``FEW_ROWS``
+    of them are sent to every task, and the others keep their order.  Beyond that a Bloom filter
+    tells them apart where they are: only texts of possibly dropped rows are shuffled.
     """
     rows = stored(docs.withColumn("dedup_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = simhash_groups.near_duplicates(rows.select(F.col("dedup_row").alias("doc_id"), "text"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "dedup_row")
     ranked = rows.select("dedup_row", order.alias("place")).join(groups.select(F.col("doc_id").alias("dedup_row"), "component_id"), "dedup_row")
-    kept = ranked.groupBy("component_id").agg(F.min("place").alias("first")).select("first.dedup_row")
-    return rows.join(stored(kept, "kept-documents"), "dedup_row", "left_semi").select(*docs.columns)
+    ranked = stored(ranked, "ranked-documents")
+    first = ranked.groupBy("component_id").agg(F.min("place").alias("first")).select("first.dedup_row")
+    dropped = stored(ranked.select("dedup_row").join(first, "dedup_row", "left_anti"), "dropped-documents")
+    if dropped.count() <= FEW_ROWS:
+        return rows.join(F.broadcast(dropped), "dedup_row", "left_anti").select(*docs.columns)
+    possible = in_filter(key_filter(dropped, ["dedup_row"]), [rows["dedup_row"]])
+    kept = rows.where(~possible).union(rows.where(possible).join(dropped, "dedup_row", "left_anti").select(*rows.columns))
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -96,6 +96,22 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_documents_that_stay_are_not_shuffled(spark, texts, monkeypatch, few):
+    """Few or many copies, and no broadcasts unless asked for: the documents that stay are read where they lie."""
+    monkeypatch.setattr(corpus_pipeline, "FEW_ROWS", few)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, _docs(spark, texts), "")
+        plan = kept._jdf.queryExecution().sparkPlan()
+        assert "SortMergeJoin" not in (plan if few else plan.children().head()).toString()
+        groups = {r.component_id for r in simhash_groups.near_duplicates(_docs(spark, texts)).collect()}
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_tokens_round_trip(spark, texts, scratch):
     from tokenizers import Tokenizer
 
