@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 0
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_WORDS = 1_000_000
+KEY_BYTES = 23
 ROWS_AT_ONCE = 500
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
@@ -32,6 +33,7 @@ _SIGN = (_BYTE < 0x80) & ~_WORD
 # First bytes of characters in UTF-8 of which none is white space, by their length.
 _VISIBLE_OF_2 = (_BYTE >= 0xC3) & (_BYTE < 0xE0)
 _VISIBLE_OF_3 = _BYTE >= 0xE4
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # odd numbers to hash keys with
 
 
 def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -52,11 +54,40 @@ def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bound)
 
 
+def contents(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``words`` (large binary or string) in a row, and the bounds of each."""
+    bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def apart_from_others(words: pa.Array) -> np.ndarray:
+    """Which ``words`` begin with white space and end with a visible character.
+
+    In a row, no token reaches from one of these into the next.
+    """
+    data, bounds = contents(words)
+    data, bounds = np.append(np.zeros(3, np.uint8), data), bounds + 3
+    last, second, third = (data[bounds[1:] - n] for n in (1, 2, 3))
+    return _WHITE[data[bounds[:-1]]] & (_VISIBLE[last] | _VISIBLE_OF_2[second] | _VISIBLE_OF_3[third])
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    """Three 64-bit numbers per word: its first ``KEY_BYTES`` bytes and its length (at most 255)."""
+    data, bounds = contents(words)
+    size, place = np.diff(bounds), np.arange(KEY_BYTES)
+    keys = np.empty((len(words), KEY_BYTES + 1), np.uint8)
+    keys[:, :-1] = np.append(data, np.zeros(KEY_BYTES, np.uint8))[bounds[:-1, None] + place] * (place < size[:, None])
+    keys[:, -1] = np.minimum(size, 255)
+    return keys.view(np.uint64)
+
+
 class WordEncoder:
     """Encodes texts word by word, each different word of a batch once.
 
-    Words are remembered from batch to batch; beyond ``MAX_KNOWN_WORDS`` the rarer half is
-    forgotten.  Texts that name one of the vocabulary's special tokens are
+    Words of up to ``KEY_BYTES`` bytes are remembered from batch to batch, in arrays, since
+    Python objects would take several times the memory; beyond ``MAX_KNOWN_WORDS`` the rarer
+    half is forgotten.  New words are encoded in a row, as one text, since a call for each
+    costs as much as its tokens.  Texts that name one of the vocabulary's special tokens are
     encoded whole.
     """
 
@@ -66,8 +97,13 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, int] = {}
-        self.flat, self.start, self.size, self.uses = np.zeros(0, np.int32), *np.zeros((3, 0), np.int64)
+        tokens = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(tokens.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = list(map(len, tokens))  # a letter stands for a byte
+        # The known words, the empty one first, and a hash table of their places (-1: free).
+        self.keys, self.flat = np.zeros((1, 3), np.uint64), np.zeros(0, np.int32)
+        self.start, self.size, self.uses = np.zeros((3, 1), np.int32)
+        self.table = np.full(1 << 10, -1, np.int32)
 
     @classmethod
     def of_worker(cls, vocabulary: str) -> WordEncoder:
@@ -77,25 +113,79 @@ class WordEncoder:
             held = cls.held = vocabulary, cls(vocabulary)
         return held[1]
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where in the table to begin looking for ``keys``."""
+        mixed = (keys * _MIX).sum(axis=1, dtype=np.uint64)
+        return (((mixed ^ (mixed >> np.uint64(32))) * _MIX[0]) >> np.uint64(32)).astype(np.int64) & (len(self.table) - 1)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The places of the words with these ``keys``, -1 for unknown ones."""
+        places, slots, left = np.full(len(keys), -1, np.int64), self._slots(keys), np.arange(len(keys))
+        while len(left):
+            at = self.table[slots[left]]
+            same = (at >= 0) & (self.keys[at] == keys[left]).all(axis=1)
+            places[left[same]] = at[same]
+            left = left[(at >= 0) & ~same]
+            slots[left] = (slots[left] + 1) & (len(self.table) - 1)
+        return places
+
+    def _enter(self, places: np.ndarray) -> None:
+        """Make the words at ``places`` known to ``_find``, except those too long for their keys."""
+        if 2 * len(self.keys) > len(self.table):
+            self.table, places = np.full(1 << (4 * len(self.keys)).bit_length(), -1, np.int32), np.arange(len(self.keys))
+        places = places[self.keys[places].view(np.uint8)[:, -1] <= KEY_BYTES]
+        slots = self._slots(self.keys[places])
+        while len(places):
+            free = self.table[slots] < 0
+            self.table[slots[free]] = places[free]
+            left = self.table[slots] != places
+            places, slots = places[left], (slots[left] + 1) & (len(self.table) - 1)
+
+    def _learn(self, words: pa.Array, keys: np.ndarray) -> np.ndarray:
+        """Remember the ids of new ``words``; returns their places."""
+        joined = apart_from_others(words)
+        order = np.argsort(~joined, kind="stable")
+        parts = self._encode_row(words.filter(pa.array(joined))), self._encode_apart(words.filter(pa.array(~joined)))
+        ids, size = (np.concatenate(x) for x in zip(*parts))
+        places = np.empty(len(words), np.int64)
+        places[order] = np.arange(len(self.keys), len(self.keys) + len(words))
+        self.keys = np.concatenate([self.keys, keys[order]])
+        self.start = np.append(self.start, (len(self.flat) + np.cumsum(size) - size).astype(np.int32))
+        self.size, self.uses = np.append(self.size, size.astype(np.int32)), np.append(self.uses, np.zeros(len(size), np.int32))
+        self.flat = np.append(self.flat, ids)
+        self._enter(places)
+        return places
+
+    def _encode_row(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` and their number per word.
+
+        The words are ``apart_from_others``, so the lengths of the tokens tell where each word ends.
+        """
+        data, bounds = contents(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)[0].ids, np.int32)
+        upto = np.append(0, np.cumsum(self.token_bytes[ids]))
+        stops = np.searchsorted(upto, bounds)
+        if upto[-1] != bounds[-1] or (upto[stops] != bounds).any():  # a vocabulary without some bytes
+            return self._encode_apart(words)
+        return ids, np.diff(stops)
+
+    def _encode_apart(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words.to_pylist()], add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.start = np.append(self.start, len(self.flat) + np.cumsum(size) - size)
-        self.size, self.uses = np.append(self.size, size), np.append(self.uses, np.zeros_like(size))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum())))
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum())), size
 
     def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the known words ``at``, in a row, and where each word's begin and end."""
         size = self.size[at]
-        upto = np.append(0, np.cumsum(size))
+        upto = np.append(0, np.cumsum(size, dtype=np.int64))
         return self.flat[np.repeat((self.start[at] - upto[:-1]).astype(np.int32), size) + np.arange(upto[-1], dtype=np.int32)], upto
 
     def _forget_rare(self) -> None:
-        words, kept = list(self.known), np.argsort(-self.uses, kind="stable")[: MAX_KNOWN_WORDS // 2]
+        kept = np.append(0, 1 + np.argsort(-self.uses[1:], kind="stable")[: MAX_KNOWN_WORDS // 2])
         self.flat, upto = self._ids(kept)
-        self.start, self.size, self.uses = upto[:-1], self.size[kept], self.uses[kept] // 2
-        self.known = {words[n]: place for place, n in enumerate(kept.tolist())}
+        self.keys, self.start, self.size, self.uses = self.keys[kept], upto[:-1].astype(np.int32), self.size[kept], self.uses[kept] // 2
+        self.table.fill(-1)
+        self._enter(np.arange(len(kept)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by ``END_ID``, and the number of ids per text."""
@@ -105,22 +195,20 @@ class WordEncoder:
             whole |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
         if whole.any():
             return self._encode_each(texts, whole)
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-        ends = ends - ends[0]
+        data, ends = contents(texts)
         if not len(data):
             return np.full(len(texts), END_ID, np.int32), np.ones(len(texts), np.int64)
         starts = word_starts(data, ends)
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        different = coded.dictionary.to_pylist()
-        if len(self.known) > MAX_KNOWN_WORDS:
+        if len(self.keys) > MAX_KNOWN_WORDS:
             self._forget_rare()
-        if fresh := [w for w in different if w not in self.known]:
-            self._learn(fresh)
-        places = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        keys = word_keys(coded.dictionary)
+        places = self._find(keys)
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = self._learn(coded.dictionary.take(pa.array(new)), keys[new])
         at = places[coded.indices.to_numpy()]
-        self.uses += np.bincount(at, minlength=len(self.uses))
+        self.uses += np.bincount(at, minlength=len(self.uses)).astype(np.int32)
         ids, upto = self._ids(at)
         stops = upto[np.searchsorted(starts, ends)]
         return np.insert(ids, stops[1:], END_ID), np.diff(stops) + 1

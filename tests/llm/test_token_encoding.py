@@ -26,6 +26,29 @@ def test_ids_equal_the_library(monkeypatch, known):
             assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
+def test_new_words_go_to_the_library_in_a_row():
+    class Counting:
+        """The library's tokenizer, counting the texts it is given."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.given = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **how):
+            self.given += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **how)
+
+    encoder = token_files.WordEncoder(vocabulary_text())
+    plain, encoder.tokenizer = encoder.tokenizer, Counting(encoder.tokenizer)
+    # Made up for the test: words that differ only near their ends, some beyond the length that is remembered.
+    names = ["".join(chr(97 + int(d)) for d in str(n)) for n in range(3000)]
+    texts = [f"Ä {a} é{a}ß 漢{a}字 {'long' * 6}{a}" for a in names]
+    for _ in range(2):  # the second time only words too long to be remembered are new
+        encoder.tokenizer.given = 0
+        ids, _ = encoder.encode(pa.array(texts))
+        assert encoder.tokenizer.given <= 10
+        assert ids.tolist() == [i for x in plain.encode_batch(texts, add_special_tokens=False) for i in [*x.ids, token_files.END_ID]]
+
+
 def test_lengths_are_read_without_ids_and_pages_are_indexed(spark, scratch):
     import pyarrow.parquet as pq
     from pyspark.sql import functions as F
