@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 END_ID = 0
 MAX_KNOWN_WORDS = 1_000_000
 KEY_BYTES = 23
+WORDS_IN_ROW = 1500
 ROWS_AT_ONCE = 500
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
@@ -86,7 +87,7 @@ class WordEncoder:
 
     Words of up to ``KEY_BYTES`` bytes are remembered from batch to batch, in arrays, since
     Python objects would take several times the memory; beyond ``MAX_KNOWN_WORDS`` the rarer
-    half is forgotten.  New words are encoded in a row, as one text, since a call for each
+    half is forgotten.  New words are encoded in rows, many as one text, since a call for each
     costs as much as its tokens.  Texts that name one of the vocabulary's special tokens are
     encoded whole.
     """
@@ -159,10 +160,14 @@ class WordEncoder:
     def _encode_row(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words`` and their number per word.
 
-        The words are ``apart_from_others``, so the lengths of the tokens tell where each word ends.
+        The words are ``apart_from_others``, so the lengths of the tokens tell where each word
+        ends.  They are encoded ``WORDS_IN_ROW`` at a time, as the library slows down on
+        longer texts.
         """
         data, bounds = contents(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)[0].ids, np.int32)
+        text, cuts = data.tobytes(), [*bounds[:-1:WORDS_IN_ROW].tolist(), int(bounds[-1])]
+        rows = self.tokenizer.encode_batch_fast([text[i:j].decode() for i, j in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.int32), *[np.array(row.ids, np.int32) for row in rows]])
         upto = np.append(0, np.cumsum(self.token_bytes[ids]))
         stops = np.searchsorted(upto, bounds)
         if upto[-1] != bounds[-1] or (upto[stops] != bounds).any():  # a vocabulary without some bytes

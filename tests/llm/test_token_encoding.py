@@ -49,6 +49,25 @@ def test_new_words_go_to_the_library_in_a_row():
         assert ids.tolist() == [i for x in plain.encode_batch(texts, add_special_tokens=False) for i in [*x.ids, token_files.END_ID]]
 
 
+def test_many_new_words_are_encoded_in_rows_of_bounded_length():
+    class Measuring:
+        """The library's tokenizer, noting the longest text it is given."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.longest = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **how):
+            self.longest = max(self.longest, *map(len, texts), 0)
+            return self.tokenizer.encode_batch_fast(texts, **how)
+
+    encoder = token_files.WordEncoder(vocabulary_text())
+    plain, encoder.tokenizer = encoder.tokenizer, Measuring(encoder.tokenizer)
+    text = "".join(f" {n:05d}" for n in range(20_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert encoder.tokenizer.longest <= 6 * token_files.WORDS_IN_ROW
+    assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, token_files.END_ID]
+
+
 def test_lengths_are_read_without_ids_and_pages_are_indexed(spark, scratch):
     import pyarrow.parquet as pq
     from pyspark.sql import functions as F
