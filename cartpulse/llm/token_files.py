@@ -8,9 +8,11 @@ a reader fetch the ids of a few documents, or the lengths of all, without the re
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -108,11 +110,15 @@ class WordEncoder:
 
     @classmethod
     def of_worker(cls, vocabulary: str) -> WordEncoder:
-        """This Python worker's encoder, kept from one task to the next."""
-        held = getattr(cls, "held", None)
-        if held is None or held[0] != vocabulary:
-            held = cls.held = vocabulary, cls(vocabulary)
-        return held[1]
+        """This Python worker's encoder, kept from one task to the next.
+
+        Every task brings its own copy of this class, so the encoder is kept in a module of
+        its own, which lasts as long as the worker.
+        """
+        kept = sys.modules.setdefault("cartpulse_word_encoder", ModuleType("cartpulse_word_encoder"))
+        if getattr(kept, "vocabulary", None) != vocabulary:
+            kept.vocabulary, kept.encoder = vocabulary, cls(vocabulary)
+        return kept.encoder
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """Where in the table to begin looking for ``keys``."""

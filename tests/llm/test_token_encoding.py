@@ -1,5 +1,6 @@
 """Token ids equal the tokenizer library's for every text, however texts are batched."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -68,6 +69,21 @@ def test_many_new_words_are_encoded_in_rows_of_bounded_length():
     assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, token_files.END_ID]
 
 
+def test_a_worker_remembers_words_from_task_to_task(spark):
+    vocabulary, encoder_of_worker = vocabulary_text(), token_files.WordEncoder.of_worker
+
+    def run(batches):
+        for _ in batches:
+            encoder = encoder_of_worker(vocabulary)
+            known = len(encoder.keys)
+            encoder.encode(pa.array(["some new words"]))
+            yield pa.RecordBatch.from_pydict({"worker": [os.getpid()], "known": [known]})
+
+    rows = spark.range(0, 40, 1, 40).mapInArrow(run, "worker long, known long").collect()
+    workers = {r.worker for r in rows}
+    assert len(workers) < len(rows) and sum(r.known == 1 for r in rows) <= len(workers)
+
+
 def test_lengths_are_read_without_ids_and_pages_are_indexed(spark, scratch):
     import pyarrow.parquet as pq
     from pyspark.sql import functions as F
